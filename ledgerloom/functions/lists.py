@@ -32,5 +32,5 @@ def list_sum(c) -> Column:
     items = F.filter(F.split(F.coalesce(body, F.lit("")), ","), lambda x: F.trim(x) != "")
     values = F.transform(items, lambda x: try_cast(F.trim(x), "decimal(38,10)"))
     bad = F.exists(values, lambda v: v.isNull())
-    total = F.aggregate(values, F.lit(0).cast("decimal(38,10)"), lambda acc, v: acc + v)
+    total = F.aggregate(values, F.lit(0).cast("decimal(38,10)"), lambda acc, v: (acc + v).cast("decimal(38,10)"))
     return F.when(bad, F.lit(None).cast("decimal(38,10)")).otherwise(total)
