@@ -79,3 +79,33 @@ def cut_lineage(df: DataFrame, spark: SparkSession, job: str) -> DataFrame:
     path = run_dir(spark, job)
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+_SHIPPED_FLAG = "ledgerloom.package.shipped"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in executor Python workers (once per session).
+
+    Jobs that run Python on executors (pandas UDFs, ``mapInPandas``,
+    ``applyInPandas``) call this; it zips the installed package into the shared
+    folder and adds it with ``addPyFile``, as ``--py-files`` would.
+    """
+    if spark.conf.get(_SHIPPED_FLAG, "false") == "true":
+        return
+    import zipfile
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = run_dir(spark, "python-package")
+    local_target = target[len("file:"):] if target.startswith("file:") else target
+    os.makedirs(local_target, exist_ok=True)
+    archive = os.path.join(local_target, "ledgerloom.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _dirs, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(root, name)
+                    rel = os.path.relpath(full, os.path.dirname(package_dir))
+                    zf.write(full, rel)
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set(_SHIPPED_FLAG, "true")
