@@ -23,9 +23,24 @@ def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     return cols, cur.fetchall()
 
 
+def _json_norm(v):
+    if isinstance(v, dict):
+        return ("{}", tuple(sorted((k, _json_norm(x)) for k, x in v.items())))
+    if isinstance(v, list):
+        return ("[]", tuple(_json_norm(x) for x in v))
+    if isinstance(v, bool) or v is None or isinstance(v, str):
+        return v
+    return round(float(v), 6)
+
+
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, str) and v[:1] in ("{", "["):
+        try:
+            return _json_norm(json.loads(v))
+        except ValueError:
+            return v
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
