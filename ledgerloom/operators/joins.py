@@ -71,22 +71,20 @@ def role_lookup(
     return out
 
 
-def attach_attributes(
-    df: DataFrame,
+def pivot_attributes(
     kv: DataFrame,
     on: str,
     keys: Sequence[str],
-    kv_on: str,
     order_col: str,
     key_col: str = "key",
     value_col: str = "value",
 ) -> DataFrame:
-    """Attach long-form attributes as columns, one per key, with one left join.
+    """Long-form attributes as one row per ``on`` with a column per key.
 
-    ``kv`` holds ``(kv_on, key_col, value_col, order_col)`` rows. NULL and empty
-    values are ignored; per entity and key the row with the highest
-    ``order_col`` wins (then the greatest value). The pivot is written as
-    conditional ``max_by`` aggregates so it needs no distinct-key pass.
+    NULL and empty values are ignored; per entity and key the row with the
+    highest ``order_col`` wins (then the greatest value). The pivot is written
+    as conditional ``max_by`` aggregates, so it needs no distinct-key pass and
+    aggregates partially before its single shuffle.
     """
     usable = kv.where(F.col(value_col).isNotNull() & (F.col(value_col) != "") & F.col(key_col).isin(*keys))
     aggs = []
@@ -98,8 +96,20 @@ def attach_attributes(
                 F.when(hit, F.struct(F.col(order_col), F.col(value_col))),
             ).alias(k)
         )
-    wide = usable.groupBy(F.col(kv_on).alias(on)).agg(*aggs)
-    return df.join(wide, on, "left")
+    return usable.groupBy(on).agg(*aggs)
+
+
+def attach_attributes(
+    df: DataFrame,
+    kv: DataFrame,
+    on: str,
+    keys: Sequence[str],
+    order_col: str,
+    key_col: str = "key",
+    value_col: str = "value",
+) -> DataFrame:
+    """Attach long-form attributes as columns, one per key, with one left join."""
+    return df.join(pivot_attributes(kv, on, keys, order_col, key_col, value_col), on, "left")
 
 
 def first_match_lookup(
