@@ -20,8 +20,13 @@ def _col(c) -> Column:
 
 
 def history_tokens(c) -> Column:
-    """Cut a history into consecutive three-character tokens (last may be shorter)."""
-    return F.regexp_extract_all(_col(c), F.lit(r"(?s)(.{1,3})"), 1)
+    """Cut a history into consecutive three-character tokens (last may be shorter).
+
+    One regex split at every third character (``\\G`` anchors each match
+    where the previous one ended); empty text gives no tokens.
+    """
+    h = _col(c)
+    return F.when(h == "", F.array().cast("array<string>")).otherwise(F.split(h, r"(?s)(?<=\G...)"))
 
 
 def dpd_values(tokens) -> Column:

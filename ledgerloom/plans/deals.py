@@ -16,7 +16,7 @@ from ledgerloom.functions.common import try_cast
 from ledgerloom.functions.dates import parse_datetime
 from ledgerloom.functions.lists import list_count, list_slot, list_sum
 from ledgerloom.operators.joins import bounded_broadcast, first_match_lookup, role_lookup
-from ledgerloom.session import read_table, run_dir
+from ledgerloom.session import read_table, run_dir, spread
 
 PTC = "Ptc::Transaction"
 SECURITIZATION = "Securitization"
@@ -197,7 +197,7 @@ def top_deals(deals: DataFrame, n: int = 10) -> DataFrame:
 
 def run_deal_datamart(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Full refresh of the datamart table (written, then read back)."""
-    mart = deal_datamart(read_table(spark, tables_dir, "deals"), read_table(spark, tables_dir, "entities"))
+    mart = deal_datamart(spread(read_table(spark, tables_dir, "deals")), read_table(spark, tables_dir, "entities"))
     out = run_dir(spark, "deal_datamart")
     mart.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)

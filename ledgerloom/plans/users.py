@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions import documents as d
 from ledgerloom.operators import documents as ops
 from ledgerloom.operators.ordering import delete_slice, find_one, slice_rows, with_positions
-from ledgerloom.session import read_table, run_dir
+from ledgerloom.session import read_table, run_dir, spread
 
 SENIOR_AGE = 60
 MINOR_AGE = 18
@@ -34,7 +34,7 @@ NEW_DOCUMENTS = (
 
 def load_collection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(doc_id, doc)`` with ``doc`` the parsed body."""
-    users = read_table(spark, tables_dir, "user_docs")
+    users = spread(read_table(spark, tables_dir, "user_docs"))
     return users.select("doc_id", d.parse_document("body").alias("doc"))
 
 

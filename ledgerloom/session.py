@@ -109,3 +109,17 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, rel)
     spark.sparkContext.addPyFile(archive)
     spark.conf.set(_SHIPPED_FLAG, "true")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a coarse input over all cores before CPU-heavy per-row work.
+
+    An input that arrives in fewer splits than the cluster has cores (a single
+    small file with one row group) is round-robin repartitioned; inputs that
+    already arrive in many splits, as large tables do, are left alone, so this
+    never adds a shuffle at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
