@@ -76,8 +76,10 @@ def resplit_records(df: DataFrame, col: str, n: int, sep: str = "|", names: list
     work is per row, so texts are processed in parallel.
     """
     fields = F.split(F.col(col), _regex_quote(sep), -1)
-    starts = F.sequence(F.lit(0), F.greatest(F.floor(F.size(fields) / n).cast("int") - 1, F.lit(-1)))
-    chunks = df.select(fields.alias("_f"), F.explode(F.filter(starts, lambda i: i >= 0)).alias("_i"))
+    records = F.floor(F.size(fields) / n).cast("int")
+    # Whole records only; empty text (one empty field) gives none. sequence() would count down for 0.
+    starts = F.when(records > 0, F.sequence(F.lit(0), records - 1)).otherwise(F.array().cast("array<int>"))
+    chunks = df.select(fields.alias("_f"), F.explode(starts).alias("_i"))
     rec = F.slice(F.col("_f"), F.col("_i") * n + 1, n)
     names = names or [f"f{i}" for i in range(n)]
     return chunks.select(*[blank_to_null(F.get(rec, i)).alias(name) for i, name in enumerate(names)])
