@@ -76,6 +76,16 @@ def months_elapsed(date_col, as_of: dt.date) -> Column:
     return (days / F.lit(MEAN_MONTH_DAYS)).cast("int")
 
 
+def utc_wall_clock(ts_col) -> Column:
+    """An instant as UTC wall-clock time (``timestamp_ntz``), whatever the session time zone."""
+    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), _col(ts_col).cast("timestamp_ntz"))
+
+
+def from_utc_wall_clock(ntz_col) -> Column:
+    """UTC wall-clock time (``timestamp_ntz``) back to an instant."""
+    return F.convert_timezone(F.lit("UTC"), F.current_timezone(), _col(ntz_col)).cast("timestamp")
+
+
 def utc_day(ts_col) -> Column:
     """Calendar day of an instant in UTC, whatever the session time zone."""
     micros = F.unix_micros(_col(ts_col))
