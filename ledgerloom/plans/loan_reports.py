@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.amounts import bar_fraction, value_band
+from ledgerloom.functions.nested import array_totals, nested_field, presence_labels
 from ledgerloom.session import read_table, run_dir
 from ledgerloom.sources.workbooks import write_workbooks
 
@@ -40,23 +41,15 @@ def disbursed_totals(tranches: Column) -> tuple[Column, Column]:
     The sum skips NULL amounts and is NULL when it is 0 or there is no such
     tranche; the label is ``Tranche<n>``, NULL when n is 0.
     """
-    hits = F.filter(tranches, lambda t: t["state"] == F.lit(DISBURSED))
-    total = F.aggregate(
-        hits,
-        F.lit(0).cast("decimal(38,5)"),
-        lambda acc, t: (acc + F.coalesce(t["amount"], F.lit(0).cast("decimal(18,5)"))).cast("decimal(38,5)"),
-    )
-    n = F.size(hits)
-    amount = F.when(total != 0, total)
-    label = F.when(n > 0, F.concat(F.lit("Tranche"), n.cast("string")))
-    return amount, label
+    amount, n = array_totals(tranches, "amount", "state", DISBURSED)
+    return amount, F.when(n.isNotNull(), F.concat(F.lit("Tranche"), n.cast("string")))
 
 
 def guarantee_labels(protection: Column) -> Column:
     """Labels of the non-empty guarantee arrays, corporate first, joined by ``, ``."""
-    corporate = F.when(F.size(protection["corporate_guarantee"]) > 0, F.lit(CORPORATE_GUARANTEE))
-    promoter = F.when(F.size(protection["promoter_guarantee"]) > 0, F.lit(PROMOTER_GUARANTEE))
-    return F.concat_ws(", ", corporate, promoter)
+    return presence_labels(
+        [(protection["corporate_guarantee"], CORPORATE_GUARANTEE), (protection["promoter_guarantee"], PROMOTER_GUARANTEE)]
+    )
 
 
 REPORT_COLUMNS = (
@@ -84,7 +77,7 @@ def term_loan_report(docs: DataFrame) -> DataFrame:
         interest["effective_interest_rate"].alias("interest_rate"),
         interest["type"].alias("rate_type"),
         interest["spread"].alias("spread"),
-        F.when(interest["type"] == F.lit(FLOATING), interest["spread_reset_frequency"]).alias("reset_frequency"),
+        nested_field("interest", "spread_reset_frequency", cond=interest["type"] == F.lit(FLOATING)).alias("reset_frequency"),
         "moratorium",
         F.col("tenor_in_months").alias("tenor_months"),
         "processing_fee",
