@@ -1,7 +1,7 @@
 """End-to-end jobs built from the functions, operators and sources.
 
 Some jobs ship a DuckDB statement that states the same result over the same
-tables; tests compare the Spark job with it. ``reference_sql(name)`` loads one.
+tables; tests compare the Spark job with it. ``duckdb_statement(name)`` loads one.
 """
 
 from __future__ import annotations
@@ -9,6 +9,6 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
+def duckdb_statement(name: str) -> str:
     """The DuckDB statement stored beside the jobs as ``<name>.sql``."""
     return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
