@@ -147,12 +147,15 @@ def delete_zero_balances(coll: DataFrame) -> DataFrame:
 
 
 def update_batch(coll: DataFrame) -> DataFrame:
-    """Ordered batch: pull chess, push reading for minors, tag seniors, delete zero balances."""
-    doc = F.col("doc")
-    edited = ops.pull_item("hobbies", "chess")(doc)
-    edited = F.when(_minor(edited), ops.push_item("hobbies", "reading")(edited)).otherwise(edited)
-    edited = F.when(_senior(edited), ops.set_field("segment", "senior")(edited)).otherwise(edited)
-    return ops.delete_many(coll.withColumn("doc", edited), _zero_balance)
+    """Ordered batch: pull chess, push reading for minors, tag seniors, delete zero balances.
+
+    Each edit is its own projection over the previous one's result, so every
+    condition reads the already-edited document and expressions never nest.
+    """
+    out = pull_chess(coll)
+    out = push_reading(out)
+    out = set_senior_segment(out)
+    return delete_zero_balances(out)
 
 
 def sort_by_age(spark: SparkSession, coll: DataFrame) -> DataFrame:
