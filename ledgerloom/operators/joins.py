@@ -52,14 +52,21 @@ def role_lookup(
     key: str = "entity_id",
     value: str = "entity_name",
     max_broadcast_rows: int = BROADCAST_MAX_ROWS,
+    row_key: str | None = None,
 ) -> DataFrame:
     """Name each party: for every ``role_column -> output_column``, look up ``value``.
 
-    All lookups join one identical projection of the dimension, so a single
-    broadcast (or a single shuffle of the dimension) serves every role.
+    A dimension proven small is broadcast once and every role joins that one
+    projection (the exchange is reused). A larger dimension with a unique
+    ``row_key`` on ``df`` is joined once in long form - one row per (row, role)
+    - and pivoted back, so the cost is two shuffles whatever the number of
+    roles, instead of one shuffle of ``df`` per role.
     """
     small = dim.select(F.col(key).alias("_role_key"), F.col(value).alias("_role_value"))
-    small = bounded_broadcast(small, max_broadcast_rows)
+    if row_key is not None and not is_bounded(small, max_broadcast_rows):
+        return _role_lookup_long(df, small, roles, row_key)
+    if row_key is not None or is_bounded(small, max_broadcast_rows):
+        small = F.broadcast(small)
     out = df
     for i, (role_col, out_col) in enumerate(roles.items()):
         alias = f"_r{i}"
@@ -71,6 +78,18 @@ def role_lookup(
     return out
 
 
+def _role_lookup_long(df: DataFrame, small: DataFrame, roles: dict[str, str], row_key: str) -> DataFrame:
+    pairs = F.array(*[F.struct(F.lit(out_col).alias("_role"), F.col(role_col).alias("_role_key"))
+                      for role_col, out_col in roles.items()])
+    long = df.select(row_key, F.explode(pairs).alias("_p")).select(row_key, "_p._role", "_p._role_key")
+    named = long.where(F.col("_role_key").isNotNull()).join(small, "_role_key")
+    wide = named.groupBy(row_key).agg(
+        *[F.max_by(F.when(F.col("_role") == out_col, F.col("_role_value")),
+                   F.when(F.col("_role") == out_col, F.lit(1))).alias(out_col) for out_col in roles.values()]
+    )
+    return df.join(wide, row_key, "left")
+
+
 def pivot_attributes(
     kv: DataFrame,
     on: str,

@@ -123,7 +123,7 @@ def deal_datamart(deals: DataFrame, entities: DataFrame) -> DataFrame:
     roles.update(
         {"rating_agency_id": "rating_agency_name", "law_firm_id": "law_firm_name", "auditor_id": "auditor_name"}
     )
-    named = role_lookup(derived, entities, roles)
+    named = role_lookup(derived, entities, roles, row_key="id")
     single = t.isin(*SINGLE_INVESTOR_TYPES)
     for i in range(2, INVESTOR_SLOTS + 1):
         named = named.withColumn(

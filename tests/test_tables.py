@@ -164,3 +164,14 @@ def test_rollup_levels(spark):
     got = {(r["investor_id"], r["customer_id"], r["level"]): (r["payments"], r["total_paid"])
            for r in with_grand_total(df, ["investor_id", "customer_id"], "emi_amount", "total_paid", "payments").collect()}
     assert got[("i1", "p1", 0)] == (2, 2.0) and got[("i1", None, 1)] == (3, 4.0) and got[(None, None, 2)] == (4, 8.0)
+
+
+def test_role_lookup_long_form_matches_broadcast(spark):
+    from ledgerloom.operators.joins import role_lookup
+
+    df = spark.createDataFrame([("d1", "e1", "e2"), ("d2", None, "e9"), ("d3", "e2", "e2")], "id string, a string, b string")
+    dim = spark.createDataFrame([("e1", "One"), ("e2", "Two")], "entity_id string, entity_name string")
+    roles = {"a": "a_name", "b": "b_name"}
+    wide = {r["id"]: (r["a_name"], r["b_name"]) for r in role_lookup(df, dim, roles).collect()}
+    long = {r["id"]: (r["a_name"], r["b_name"]) for r in role_lookup(df, dim, roles, max_broadcast_rows=1, row_key="id").collect()}
+    assert wide == long == {"d1": ("One", "Two"), "d2": (None, None), "d3": ("Two", "Two")}
