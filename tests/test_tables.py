@@ -175,3 +175,41 @@ def test_role_lookup_long_form_matches_broadcast(spark):
     wide = {r["id"]: (r["a_name"], r["b_name"]) for r in role_lookup(df, dim, roles).collect()}
     long = {r["id"]: (r["a_name"], r["b_name"]) for r in role_lookup(df, dim, roles, max_broadcast_rows=1, row_key="id").collect()}
     assert wide == long == {"d1": ("One", "Two"), "d2": (None, None), "d3": ("Two", "Two")}
+
+
+def test_datamart_cases(spark, sf0001):
+    from ledgerloom.session import read_table
+
+    schema = read_table(spark, sf0001, "deals").schema
+    base = {f.name: None for f in schema.fields}
+
+    def deal(**kw):
+        row = dict(base, **kw)
+        return tuple(row[f.name] for f in schema.fields)
+
+    rows = [
+        deal(id="p", type="Ptc::Transaction", amount=1000.0, investor_id="e1,e2", investor_value="60,40",
+             cashflow_accepted_interest_ptc='["1.5","2"]', cashflow_accepted_principal_ptc='[""]',
+             principal_rejected='["1","2.5"]', mcd_id="a,b", exp_interests=""),
+        deal(id="s", type="Securitization", amount=100.0, investor_id="e1,e2,e3,e4,e5", investor_value="1,2,3,4,90",
+             rating_agency_id="e2", auditor_id="zz"),
+        deal(id="a", type="Assignment::Transaction", amount=5.0, investor_id="e1", investor_value="100",
+             investor_amount=5.0, cashflow_accepted_dav2=7.0, released_on="2024-01-02 10:00:00",
+             maturity_ts="2024-01-02 10:11:12.5+05:30"),
+        deal(id="u", type="CoLending::Transaction", amount=1.0),
+    ]
+    deals_df = spark.createDataFrame(rows, schema)
+    entities = spark.createDataFrame([("e1", "One"), ("e2", "Two")], "entity_id string, entity_name string")
+    got = {r["id"]: r for r in deals.deal_datamart(deals_df, entities).collect()}
+    assert set(got) == {"p", "s", "a"} and len(deals.DATAMART_COLUMNS) == 90
+    p, s, a = got["p"], got["s"], got["a"]
+    assert [p[f"a{i}_investor_amount"] for i in range(1, 5)] == [Decimal("600.00000"), Decimal("400.00000"), None, None]
+    assert (p["a1_investor_name"], p["a2_investor_name"]) == ("One", "Two")
+    assert p["cashflow_accepted"] == Decimal("3.50000") and p["principal_rejected"] == Decimal("3.50000")
+    assert (p["mcd_count"], p["exp_interests_count"], p["lean_transaction"], p["fulfillment"]) == (2, 1, "false", False)
+    assert s["a4_investor_id"] == "e4" and s["a3_investor_name"] is None and s["cashflow_accepted"] is None
+    assert (s["rating_agency_name"], s["auditor_name"], s["pool_audited"]) == ("Two", None, True)
+    assert (a["a1_investor_id"], a["a1_investor_amount"], a["a2_investor_id"], a["a2_investor_name"]) == (
+        "e1", Decimal("5.00000"), "N/A", "N/A")
+    assert a["a2_investor_amount"] is None and a["cashflow_accepted"] == Decimal("7.00000")
+    assert a["released_on"] == dt.date(2024, 1, 2) and a["maturity_ts"] is not None
