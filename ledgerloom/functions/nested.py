@@ -36,3 +36,8 @@ def array_totals(arr, field: str, where_field: str, equals: str, result_type: st
     total = F.aggregate(hits, zero, lambda acc, t: (acc + F.coalesce(t[field], zero)).cast(result_type))
     n = F.size(hits)
     return F.when(total != 0, total), F.when(n > 0, n)
+
+
+def record_json(cols: Sequence[str]) -> Column:
+    """The named columns as one JSON object with sorted keys; NULL values kept as null."""
+    return F.to_json(F.struct(*[F.col(c) for c in sorted(cols)]), {"ignoreNullFields": "false"})

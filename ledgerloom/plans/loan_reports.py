@@ -109,9 +109,14 @@ def read_sections(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     return spark.read.schema(like.schema).parquet(path).select(*like.columns)
 
 
-def borrower_report(docs: DataFrame, max_limit: int = BORROWER_MAX_LIMIT, since: dt.datetime = BORROWER_SINCE) -> DataFrame:
-    """Loans below ``max_limit`` created at or after ``since``; NULLs never match."""
+def borrower_report(docs: DataFrame, max_limit: int = BORROWER_MAX_LIMIT, since: dt.datetime = BORROWER_SINCE,
+                    with_customer_id: bool = False) -> DataFrame:
+    """Loans below ``max_limit`` created at or after ``since``; NULLs never match.
+
+    ``with_customer_id`` adds the borrower's customer id as a last column.
+    """
     picked = docs.where((F.col("facility_limit") < F.lit(max_limit)) & (F.col("created_at") >= F.lit(since)))
+    extra = [F.col("customer_id")] if with_customer_id else []
     return picked.select(
         F.col("_id").alias("doc_id"),
         "deal_name",
@@ -121,6 +126,7 @@ def borrower_report(docs: DataFrame, max_limit: int = BORROWER_MAX_LIMIT, since:
         F.col("tenor").alias("expected_tenor"),
         "loan_type",
         "interest",
+        *extra,
     )
 
 

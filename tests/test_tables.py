@@ -213,3 +213,25 @@ def test_datamart_cases(spark, sf0001):
         "e1", Decimal("5.00000"), "N/A", "N/A")
     assert a["a2_investor_amount"] is None and a["cashflow_accepted"] == Decimal("7.00000")
     assert a["released_on"] == dt.date(2024, 1, 2) and a["maturity_ts"] is not None
+
+
+def test_describe_exact_and_approximate(spark):
+    from ledgerloom.operators.aggregates import describe
+
+    df = spark.createDataFrame([(21.0,), (25.0,), (24.0,), (None,)], "age double")
+    exact = describe(spark, df, "age").first()
+    assert exact["n"] == 3 and round(exact["mean"], 4) == 23.3333 and round(exact["std"], 4) == 2.0817
+    assert (exact["p25"], exact["p50"], exact["p75"]) == (22.5, 24.0, 24.5)
+    approx = describe(spark, df, "age", approximate=True).first()
+    assert approx["p50"] == 24.0
+
+
+def test_split_aggregate_and_records(spark):
+    from ledgerloom.functions.nested import record_json
+    from ledgerloom.operators.aggregates import split_aggregate
+
+    df = spark.createDataFrame([("a", True, 3), ("a", False, 5), ("a", None, 9)], "k string, own boolean, x int")
+    row = split_aggregate(df, ["k"], F.coalesce(F.col("own"), F.lit(False)), {"x": F.col("x")}).first()
+    assert (row["x_own"], row["x_other"]) == (3, 9)
+    rec = spark.createDataFrame([(None, "r")], "b int, a string").select(record_json(["b", "a"])).first()[0]
+    assert rec == '{"a":"r","b":null}'
