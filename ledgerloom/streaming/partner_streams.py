@@ -24,9 +24,18 @@ from ledgerloom.plans.partner_reports import (
     SAMPLE_KEY_HEX,
     Partner,
     disbursement_rows,
+    loan_identifiers,
     partner_filter,
     repayment_rows,
 )
+from ledgerloom.session import run_dir
+
+
+def stored_identifiers(spark: SparkSession, requests: DataFrame, identifiers: DataFrame) -> DataFrame:
+    """The identifier pivot, written once per run to the shared folder and read back."""
+    path = run_dir(spark, "identifier_pivot")
+    loan_identifiers(requests, identifiers).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def read_feed_stream(spark: SparkSession, landing: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
@@ -53,24 +62,26 @@ def _run_available(df: DataFrame, sink: str, checkpoint: str, mode: str = "appen
 
 def disbursement_stream(spark: SparkSession, landing: str, schema: StructType, requests: DataFrame,
                         identifiers: DataFrame, sink: str, checkpoint: str, partner: Partner = DEFAULT_PARTNER,
-                        key_hex: str = SAMPLE_KEY_HEX, files_per_batch: int | None = 1) -> None:
+                        key_hex: str = SAMPLE_KEY_HEX, files_per_batch: int | None = None) -> None:
     """Append decrypted, enriched disbursements of one partner as they land (stream-static join)."""
     feed = read_feed_stream(spark, landing, schema, files_per_batch)
     picked = feed.where(partner_filter(partner) & F.col("status").isin(*REPORTED_STATUSES))
-    _run_available(disbursement_rows(picked, requests, identifiers, key_hex), sink, checkpoint)
+    pivot = stored_identifiers(spark, requests, identifiers)
+    _run_available(disbursement_rows(picked, requests, identifiers, key_hex, pivot), sink, checkpoint)
 
 
 def repayment_stream(spark: SparkSession, landing: str, schema: StructType, requests: DataFrame,
                      identifiers: DataFrame, sink: str, checkpoint: str, partner: Partner = DEFAULT_PARTNER,
-                     key_hex: str = SAMPLE_KEY_HEX, files_per_batch: int | None = 1) -> None:
+                     key_hex: str = SAMPLE_KEY_HEX, files_per_batch: int | None = None) -> None:
     """Append decrypted, enriched repayments of one partner as they land; duplicates kept."""
     feed = read_feed_stream(spark, landing, schema, files_per_batch)
     picked = feed.where(partner_filter(partner))
-    _run_available(repayment_rows(picked, requests, identifiers, key_hex), sink, checkpoint)
+    pivot = stored_identifiers(spark, requests, identifiers)
+    _run_available(repayment_rows(picked, requests, identifiers, key_hex, pivot), sink, checkpoint)
 
 
 def daily_totals_stream(spark: SparkSession, landing: str, schema: StructType, sink: str, checkpoint: str,
-                        files_per_batch: int | None = 1) -> None:
+                        files_per_batch: int | None = None) -> None:
     """Loans and amount per investor and UTC day of disbursement, late rows included.
 
     No watermark is set, so no row is ever dropped as late; the state holds one
