@@ -153,3 +153,16 @@ def test_applicants_per_month_within_error(spark, sf001):
     assert set(approx) == set(exact)
     for m, n in exact.items():
         assert abs(approx[m] - n) <= 0.05 * n
+
+
+def test_score_table_upsert_is_repeatable(spark):
+    import tempfile
+
+    folder = tempfile.mkdtemp(prefix="scores-")
+    t = dt.datetime(2024, 1, 1)
+    first = spark.createDataFrame([("a", 1, t), ("b", 2, t)], "applicant_id string, bureau_score int, pulled_at timestamp")
+    later = spark.createDataFrame([("a", 5, t + dt.timedelta(days=1)), ("c", 3, t)], "applicant_id string, bureau_score int, pulled_at timestamp")
+    bureau.upsert_latest_scores(spark, first, folder)
+    once = {r["applicant_id"]: r["bureau_score"] for r in bureau.upsert_latest_scores(spark, later, folder).collect()}
+    twice = {r["applicant_id"]: r["bureau_score"] for r in bureau.upsert_latest_scores(spark, later, folder).collect()}
+    assert once == twice == {"a": 5, "b": 2, "c": 3}
