@@ -148,3 +148,31 @@ def test_disbursement_report_plain_columns(spark, request, folder):
     report = partner_reports.run_disbursement_report(spark, tables)
     plain = report.drop("customer_name", "mobile", "tax_id", "bank_account")
     assert_same_rows(plain, tables, DISBURSEMENT_REPORT_PLAIN_SQL)
+
+
+# The repayment report without its decrypted columns, as DuckDB states it.
+REPAYMENT_REPORT_PLAIN_SQL = """
+WITH ids AS (
+    SELECT r.requestable_id, i.key, i.value, i.request_id
+    FROM request_identifiers i JOIN loan_requests r ON r.id = i.request_id
+    WHERE i.value IS NOT NULL AND i.value <> '' AND r.requestable_id IS NOT NULL
+),
+pick AS (
+    SELECT requestable_id,
+        arg_max(value, (request_id, value)) FILTER (WHERE key = 'application_number') AS application_number,
+        arg_max(value, (request_id, value)) FILTER (WHERE key = 'loan_number') AS loan_number
+    FROM ids GROUP BY requestable_id
+)
+SELECT d.loan_id, d.partner_loan_no, p.application_number, p.loan_number, d.loan_date, d.loan_amount,
+       d.emi_amount, d.remarks, d.transfer_ref, d.paid_at
+FROM repayments d LEFT JOIN pick p ON p.requestable_id = CAST(d.loan_id AS VARCHAR)
+WHERE d.investor_id = 'INV-0001' AND d.customer_id = 'PTN-01'
+  AND d.paid_at > TIMESTAMPTZ '2024-01-01 00:00:00+00' AND d.paid_at <= TIMESTAMPTZ '2025-01-01 00:00:00+00'
+"""
+
+
+@pytest.mark.parametrize("folder", ["sf0001", "odd_dir"])
+def test_repayment_report_plain_columns(spark, request, folder):
+    tables = request.getfixturevalue(folder)
+    report = partner_reports.run_repayment_report(spark, tables)
+    assert_same_rows(report.drop("customer_name", "mobile"), tables, REPAYMENT_REPORT_PLAIN_SQL)
