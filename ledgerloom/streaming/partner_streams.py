@@ -85,9 +85,12 @@ def daily_totals_stream(spark: SparkSession, landing: str, schema: StructType, s
     """Loans and amount per investor and UTC day of disbursement, late rows included.
 
     No watermark is set, so no row is ever dropped as late; the state holds one
-    row per investor and day. Each micro-batch writes the updated totals, and
-    the sink table is rewritten from the checkpointed state (complete mode
-    through ``foreachBatch``), so a restart gives the same totals.
+    row per investor and day. Each micro-batch emits only the groups it changed
+    (update mode) with their running totals, and those are merged into the
+    day-partitioned sink: the touched days are rewritten with dynamic partition
+    overwrite, other days are not read or written. Replaying a micro-batch after
+    a failure rewrites the same days with the same rows, so restarts give the
+    same totals.
     """
     feed = read_feed_stream(spark, landing, schema, files_per_batch)
     totals = feed.groupBy("investor_id", utc_day("disbursed_at").alias("day")).agg(
@@ -95,10 +98,10 @@ def daily_totals_stream(spark: SparkSession, landing: str, schema: StructType, s
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(sink)
+        merge_day_totals(batch.sparkSession, batch, sink)
 
     query = (
-        totals.writeStream.outputMode("complete")
+        totals.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(publish)
         .trigger(availableNow=True)
@@ -107,3 +110,31 @@ def daily_totals_stream(spark: SparkSession, landing: str, schema: StructType, s
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+
+
+def merge_day_totals(spark: SparkSession, changed: DataFrame, sink: str) -> None:
+    """Merge changed (investor, day) totals into a sink partitioned by day."""
+    days = [r["day"] for r in changed.select("day").distinct().collect()]
+    if not days:
+        return
+    columns = ["investor_id", "day", "loans", "total_amount"]
+    try:
+        existing = spark.read.parquet(sink).where(F.col("day").isin(*days)).select(*columns)
+        kept = existing.join(changed.select("investor_id", "day"), ["investor_id", "day"], "left_anti")
+        merged = kept.unionByName(changed.select(*columns))
+    except Exception:
+        merged = changed.select(*columns)
+    # The kept rows are read from the partitions about to be replaced: stage them first.
+    staged = _stage(spark, merged)
+    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(sink)
+
+
+def _stage(spark: SparkSession, df: DataFrame) -> DataFrame:
+    path = run_dir(spark, "day_totals_stage")
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def read_day_totals(spark: SparkSession, sink: str) -> DataFrame:
+    """The merged daily totals with their columns in order."""
+    return spark.read.parquet(sink).select("investor_id", "day", "loans", "total_amount")

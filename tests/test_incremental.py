@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import local_minute_label
 from ledgerloom.plans import partner_reports as pr
-from ledgerloom.streaming.partner_streams import daily_totals_stream
+from ledgerloom.streaming.partner_streams import daily_totals_stream, read_day_totals
 
 UTC = dt.timezone.utc
 
@@ -69,7 +69,7 @@ def test_stream_totals_survive_restart(spark):
     feed.where("loan_id > 2").write.mode("append").parquet(landing)
     daily_totals_stream(spark, landing, feed.schema, sink, ckpt)
     daily_totals_stream(spark, landing, feed.schema, sink, ckpt)
-    got = {(r["investor_id"], r["day"]): (r["loans"], r["total_amount"]) for r in spark.read.parquet(sink).collect()}
+    got = {(r["investor_id"], r["day"]): (r["loans"], r["total_amount"]) for r in read_day_totals(spark, sink).collect()}
     assert got[("INV", dt.date(2024, 1, 1))] == (1, 10.0)
     assert got[("INV", dt.date(2024, 1, 31))] == (1, 30.0)
     assert sum(v[0] for v in got.values()) == 5
