@@ -13,6 +13,7 @@ then stop, which suits a scheduled job and keeps the same checkpoint.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -120,10 +121,13 @@ def merge_day_totals(spark: SparkSession, changed: DataFrame, sink: str) -> None
     columns = ["investor_id", "day", "loans", "total_amount"]
     try:
         existing = spark.read.parquet(sink).where(F.col("day").isin(*days)).select(*columns)
+    except AnalysisException:
+        existing = None
+    if existing is None:
+        merged = changed.select(*columns)
+    else:
         kept = existing.join(changed.select("investor_id", "day"), ["investor_id", "day"], "left_anti")
         merged = kept.unionByName(changed.select(*columns))
-    except Exception:
-        merged = changed.select(*columns)
     # The kept rows are read from the partitions about to be replaced: stage them first.
     staged = _stage(spark, merged)
     staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(sink)
