@@ -105,8 +105,8 @@ def local_minute_label(instant: dt.datetime, offset_minutes: int = 330, fmt: str
 
 
 def to_local_minute(ts_col, offset: str = "+05:30") -> Column:
-    """Wall-clock time at a fixed offset, truncated to the minute (as timestamp_ntz)."""
-    local = F.convert_timezone(F.lit("UTC"), F.lit(offset), _col(ts_col).cast("timestamp_ntz"))
+    """Wall-clock time of an instant at a fixed offset, truncated to the minute (timestamp_ntz)."""
+    local = F.convert_timezone(F.lit("UTC"), F.lit(offset), utc_wall_clock(ts_col))
     return F.date_trunc("minute", local).cast("timestamp_ntz")
 
 

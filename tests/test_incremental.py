@@ -94,3 +94,15 @@ def test_window_bounds_are_half_open(spark):
     assert df.where(pr.in_window(F.col("ts"), t0 - dt.timedelta(days=1), t0)).count() == 1
     assert df.where(pr.in_window(F.col("ts"), t0, t0 + dt.timedelta(days=1))).count() == 1
     assert os.path.basename(pr.window_label("r", t0, t0)) == "r_20240101_0530_20240101_0530"
+
+
+def test_local_minute_column_ignores_session_zone(spark):
+    from ledgerloom.functions.dates import to_local_minute
+
+    df = spark.createDataFrame([(dt.datetime(2023, 1, 25, 20, 26, 3, tzinfo=UTC),)], "ts timestamp")
+    seen = []
+    for zone in ("UTC", "America/New_York"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        seen.append(df.select(to_local_minute("ts").alias("m")).first()["m"])
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert seen == [dt.datetime(2023, 1, 26, 1, 56)] * 2
