@@ -81,3 +81,67 @@ def test_summary_independent_of_partitioning(spark, rows):
     many = bureau.bureau_summary(_frame(spark, rows, 5), scores, dt.date(2025, 1, 15)).collect()
     assert sorted(map(tuple, one)) == sorted(map(tuple, many))
     assert len(one) == len({r[0] for r in rows})
+
+
+# Made-up user documents: each field absent, null, a number or text.
+json_value = st.one_of(st.none(), st.integers(-5, 200_000), st.sampled_from([26, 30, 10, 10.5, 26.0]),
+                       st.sampled_from(["26", "", "abc"]))
+
+
+@st.composite
+def user_doc(draw):
+    doc = {}
+    for key in ("age", "debt", "balance"):
+        if draw(st.booleans()):
+            doc[key] = draw(json_value)
+    if draw(st.booleans()):
+        doc["address"] = draw(st.sampled_from([{"zip": "1"}, {"zip": None}, {}, "street", None]))
+    return doc
+
+
+def _num(v):
+    return isinstance(v, (int, float)) and not isinstance(v, bool)
+
+
+def _expected(doc):
+    age = doc.get("age")
+    lte10 = _num(age) and age <= 10
+    debt, bal = doc.get("debt", None), doc.get("balance", None)
+
+    def rank(v):
+        # Document-store type order: null/absent < numbers < text < objects.
+        return 1 if v is None else 2 if _num(v) else 3 if isinstance(v, str) else 4
+
+    if rank(debt) != rank(bal):
+        gt = rank(debt) > rank(bal)
+    elif rank(debt) in (2, 3):
+        gt = debt > bal
+    else:
+        gt = False
+    address = doc.get("address")
+    return (
+        "age" in doc,
+        _num(age) and age == 26,
+        not (_num(age) and age == 26),
+        _num(age) and age in (26, 30),
+        not (_num(age) and age in (26, 30)),
+        lte10,
+        not lte10,
+        gt,
+        isinstance(address, dict) and "zip" in address,
+        lte10 or (_num(debt) and debt > 100_000),
+    )
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(docs=st.lists(user_doc(), min_size=1, max_size=30))
+def test_predicates_match_document_rules(spark, docs):
+    import json
+
+    from ledgerloom.functions.documents import parse_document
+    from ledgerloom.plans.users import predicate_flags
+
+    rows = [(i, json.dumps(d)) for i, d in enumerate(docs)]
+    coll = spark.createDataFrame(rows, "doc_id long, body string").select("doc_id", parse_document("body").alias("doc"))
+    got = {r["doc_id"]: tuple(r)[1:] for r in predicate_flags(coll).collect()}
+    assert got == {i: _expected(d) for i, d in enumerate(docs)}
