@@ -145,3 +145,59 @@ def test_predicates_match_document_rules(spark, docs):
     coll = spark.createDataFrame(rows, "doc_id long, body string").select("doc_id", parse_document("body").alias("doc"))
     got = {r["doc_id"]: tuple(r)[1:] for r in predicate_flags(coll).collect()}
     assert got == {i: _expected(d) for i, d in enumerate(docs)}
+
+
+@st.composite
+def editable_doc(draw):
+    doc = draw(user_doc())
+    choice = draw(st.sampled_from(["absent", "null", "text", "list"]))
+    if choice == "null":
+        doc["hobbies"] = None
+    elif choice == "text":
+        doc["hobbies"] = "chess"
+    elif choice == "list":
+        doc["hobbies"] = draw(st.lists(st.sampled_from(["chess", "go", "Chess", "reading"]), max_size=4))
+    return doc
+
+
+def _batch(doc):
+    doc = dict(doc)
+    if isinstance(doc.get("hobbies"), list):
+        doc["hobbies"] = [h for h in doc["hobbies"] if h != "chess"]
+    age = doc.get("age")
+    if _num(age) and age < 18:
+        if "hobbies" not in doc:
+            doc["hobbies"] = ["reading"]
+        elif isinstance(doc["hobbies"], list):
+            doc["hobbies"] = doc["hobbies"] + ["reading"]
+    if _num(age) and age >= 60:
+        doc["segment"] = "senior"
+    if _num(doc.get("balance")) and doc["balance"] == 0:
+        return None
+    return doc
+
+
+def _increment(doc):
+    doc = dict(doc)
+    if "balance" not in doc:
+        doc["balance"] = 100
+    elif _num(doc["balance"]):
+        doc["balance"] = doc["balance"] + 100
+    return doc
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(docs=st.lists(editable_doc(), min_size=1, max_size=30))
+def test_batch_and_increment_match_python(spark, docs):
+    import json
+
+    from ledgerloom.functions.documents import parse_document
+    from ledgerloom.plans import users
+
+    rows = [(i, json.dumps(d)) for i, d in enumerate(docs)]
+    coll = spark.createDataFrame(rows, "doc_id long, body string").select("doc_id", parse_document("body").alias("doc"))
+    batch = {r["doc_id"]: json.loads(r["body"]) for r in users.to_bodies(users.update_batch(coll)).collect()}
+    want = {i: out for i, d in enumerate(docs) if (out := _batch(d)) is not None}
+    assert batch == want
+    inc = {r["doc_id"]: json.loads(r["body"]) for r in users.to_bodies(users.increment_balance(coll)).collect()}
+    assert inc == {i: _increment(d) for i, d in enumerate(docs)}
