@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -88,25 +89,19 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable in executor Python workers (once per session).
 
     Jobs that run Python on executors (pandas UDFs, ``mapInPandas``,
-    ``applyInPandas``) call this; it zips the installed package into the shared
-    folder and adds it with ``addPyFile``, as ``--py-files`` would.
+    ``applyInPandas``) call this. It zips the package on the driver's machine;
+    ``addPyFile`` then sends the archive to the executors, as ``--py-files`` would.
     """
     if spark.conf.get(_SHIPPED_FLAG, "false") == "true":
         return
-    import zipfile
-
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = run_dir(spark, "python-package")
-    local_target = target[len("file:"):] if target.startswith("file:") else target
-    os.makedirs(local_target, exist_ok=True)
-    archive = os.path.join(local_target, "ledgerloom.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
-        for root, _dirs, files in os.walk(package_dir):
-            for name in files:
+    archive = os.path.join(os.path.realpath(tempfile.mkdtemp(prefix="ledgerloom-")), "ledgerloom.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as packed:
+        for folder, _, names in os.walk(package_dir):
+            for name in names:
                 if name.endswith((".py", ".sql")):
-                    full = os.path.join(root, name)
-                    rel = os.path.relpath(full, os.path.dirname(package_dir))
-                    zf.write(full, rel)
+                    full = os.path.join(folder, name)
+                    packed.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
     spark.sparkContext.addPyFile(archive)
     spark.conf.set(_SHIPPED_FLAG, "true")
 
