@@ -33,12 +33,13 @@ def words_of(text: str | Column) -> Column:
 def template_of(text: str) -> Column:
     """One template word for each word: ``#`` a number, ``%`` a unit after one, ``@`` a name, else lower-case letters."""
     plain = F.trim(F.regexp_replace(F.coalesce(F.col(text), F.lit("")), r"\s+", " "))
-    plain = F.regexp_replace(plain, r"[#@%]", "")
-    plain = F.regexp_replace(plain, r"(?<=[^.!?:\s] )[\"'(]?\p{Lu}[\p{L}'-]*", "@")  # a capital inside a sentence
-    plain = F.regexp_replace(plain, r"(?<![^ ])[^ \d]*\d[^ ]*", "#")
-    plain = F.regexp_replace(plain, rf"(?<=# )(?:{'|'.join(UNITS)})(?![\p{{L}}])", "%")
+    plain = F.translate(plain, "#@%", "")
+    plain = F.regexp_replace(plain, r"([^.!?: ] )[\"'(]?\p{Lu}[\p{L}'-]*", "$1@")  # a capital inside a sentence
+    numbers = F.regexp_replace(plain, r"(?<![^ ])[^ \d]*\d[^ ]*", "#")
+    numbers = F.regexp_replace(numbers, rf"(?<=# )(?:{'|'.join(UNITS)})(?![\p{{L}}])", "%")
+    plain = F.when(F.col(text).rlike("[0-9]"), numbers).otherwise(plain)
     plain = F.regexp_replace(F.lower(plain), r"[^\p{L} #@%]+", "")
-    return F.when(plain == "", F.array().cast("array<string>")).otherwise(F.split(plain, " "))
+    return F.split(plain, " ")
 
 
 def _windows(template: Column) -> Column:

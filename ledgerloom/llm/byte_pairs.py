@@ -31,9 +31,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # The characters that \s stands for in the pattern.
 _WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # Runs after which a worker forgets those it remembers; runs and characters handled together.
-REMEMBERED_RUNS = 500_000
+REMEMBERED_RUNS = 1_000_000
 RUNS_AT_ONCE = 200_000
-CHARACTERS_AT_ONCE = 16_000_000
+CHARACTERS_AT_ONCE = 5_000_000
 _LEAF_BITS = 8
 _LEAF_MASK = 255
 
@@ -121,8 +121,13 @@ class MergeTable:
         return np.where((self.pairs[at] == wanted) & (right >= 0), self.joined[at], -1)
 
 
-def merge_pieces(pieces: list[bytes], table: MergeTable) -> list[list[int]]:
-    """Token ids of each piece: the lowest rank merges first, the leftmost of equal ones.
+def packed(ids: list[int]) -> bytes:
+    """Token ids as 32-bit numbers one after another: compact to keep, quick to join."""
+    return np.array(ids, dtype=np.int32).tobytes()
+
+
+def merge_pieces(pieces: list[bytes], table: MergeTable) -> list[bytes]:
+    """Packed token ids of each piece: the lowest rank merges first, the leftmost of equal ones.
 
     A merge can make a pair of a lower rank than its own while later positions of the
     same piece still wait. Joint merging would then depart from the order, so such
@@ -199,11 +204,11 @@ def merge_pieces(pieces: list[bytes], table: MergeTable) -> list[list[int]]:
                     leaves[leaf] = leaves.get(leaf, 0) | 1 << (new & _LEAF_MASK)
                     top |= 1 << leaf
     kept = np.concatenate(([0], np.cumsum(alive[:n])))
-    flat = ids[:n][alive[:n]].tolist()
-    lows, highs = kept[ends - sizes].tolist(), kept[ends].tolist()
+    flat = ids[:n][alive[:n]].astype(np.int32).tobytes()
+    lows, highs = (4 * kept[ends - sizes]).tolist(), (4 * kept[ends]).tolist()
     out = [flat[low:high] for low, high in zip(lows, highs)]
     for k in np.unique(np.searchsorted(ends, np.concatenate(disordered), side="right")).tolist() if disordered else ():
-        out[k] = merge_piece(pieces[k], table.ranks)
+        out[k] = packed(merge_piece(pieces[k], table.ranks))
     return out
 
 
@@ -217,24 +222,21 @@ class Encoder:
     def __init__(self, ranks: dict[bytes, int]):
         self.table, self.pieces = MergeTable(ranks), regex.compile(SPLIT_PATTERN).findall
         self.runs = re.compile(f" ?[^{_WHITE}]+|[{_WHITE}]+(?![^{_WHITE}])|[{_WHITE}]+").findall
-        self.known: dict[str, list[int]] = {}
+        self.whole = {token: packed([rank]) for token, rank in ranks.items()}
+        self.known: dict[str, bytes] = {}
 
     def learn(self, runs: set[str]) -> None:
-        """Put the ids of ``runs`` into ``known``."""
-        ranks, known = self.table.ranks, self.known
-        order = list(runs)
+        """Put the packed ids of ``runs`` into ``known``."""
+        whole, order = self.whole, list(runs)
         for low in range(0, len(order), RUNS_AT_ONCE):
             part = order[low:low + RUNS_AT_ONCE]
             cut = [[piece.encode("utf-8", "replace") for piece in self.pieces(run)] for run in part]
-            merged = {piece for pieces in cut for piece in pieces if piece not in ranks}
-            ids = dict(zip(merged, merge_pieces(list(merged), self.table))) if merged else {}
-            for run, pieces in zip(part, cut):
-                known[run] = [i for piece in pieces for i in (ids.get(piece) or (ranks[piece],))]
+            new = list({piece for pieces in cut for piece in pieces if piece not in whole})
+            ids = dict(zip(new, merge_pieces(new, self.table))) if new else {}
+            self.known.update(zip(part, (b"".join([whole.get(piece) or ids[piece] for piece in pieces]) for pieces in cut)))
 
-    def encode_all(self, texts: list[str]) -> list[list[int]]:
+    def encode_all(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of each text."""
-        if len(self.known) > REMEMBERED_RUNS:
-            self.known.clear()
         out, low = [], 0
         while low < len(texts):
             cut, size = [], 0
@@ -242,8 +244,10 @@ class Encoder:
                 cut.append(self.runs(texts[low]))
                 size += len(texts[low])
                 low += 1
+            if len(self.known) > REMEMBERED_RUNS:
+                self.known.clear()
             self.learn({run for runs in cut for run in runs} - self.known.keys())
-            out += [[i for ids in map(self.known.__getitem__, runs) for i in ids] for runs in cut]
+            out += [np.frombuffer(b"".join(map(self.known.__getitem__, runs)), dtype=np.int32) for runs in cut]
         return out
 
 
@@ -260,7 +264,7 @@ def encode_texts(df: DataFrame, ranks: dict[bytes, int], text: str = "text", out
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = Encoder(shared.value)
         for texts in batches:
-            yield pd.Series([np.array(ids, dtype=np.int32) for ids in encoder.encode_all(texts.tolist())], dtype=object)
+            yield pd.Series(encoder.encode_all(texts.tolist()), dtype=object)
 
     return df.withColumn(out, ids(text_or_empty(text)))
 
