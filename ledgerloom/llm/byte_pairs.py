@@ -31,9 +31,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # The characters that \s stands for in the pattern.
 _WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # Runs after which a worker forgets those it remembers; runs and characters handled together.
-REMEMBERED_RUNS = 1_000_000
-RUNS_AT_ONCE = 200_000
-CHARACTERS_AT_ONCE = 5_000_000
+REMEMBERED_RUNS = 300_000
+RUNS_AT_ONCE = 60_000
+CHARACTERS_AT_ONCE = 2_000_000
 _LEAF_BITS = 8
 _LEAF_MASK = 255
 
