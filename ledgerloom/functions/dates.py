@@ -44,12 +44,13 @@ def parse_day_first_date(c) -> Column:
 def parse_datetime(c, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
     """Parse the leading part of text that may carry a fraction or zone after it.
 
-    Only the first ``len(fmt)`` characters are read; unreadable text gives NULL.
+    Only the first ``len(fmt)`` characters are read, as UTC whatever the session
+    time zone; unreadable text gives NULL.
     """
     c = _col(c)
     head = F.substring(c, 1, len(fmt.replace("'", "")))
     if "H" in fmt:
-        return F.try_to_timestamp(head, F.lit(fmt))
+        return F.try_to_timestamp(F.concat(head, F.lit("Z")), F.lit(f"{fmt}X"))
     return F.try_to_date(head, fmt)
 
 

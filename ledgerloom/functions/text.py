@@ -43,10 +43,8 @@ def find_code(c, codes) -> Column:
 def split_uri(c) -> tuple[Column, Column]:
     """Authority and path (without the leading slash) of a storage URI."""
     uri = _col(c)
-    bucket = F.try_parse_url(uri, F.lit("HOST"))
-    path = F.try_parse_url(uri, F.lit("PATH"))
-    key = F.regexp_replace(path, r"^/", "")
-    return bucket, key
+    pattern = r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)/?([^?#]*)"
+    return tuple(F.when(uri.rlike(pattern), F.regexp_extract(uri, pattern, group)) for group in (1, 2))
 
 
 def blank_to_null(c) -> Column:

@@ -114,10 +114,18 @@ def apply_edits(doc: Column, edits: list[Edit]) -> Column:
     return doc
 
 
+def _edited(df: DataFrame, hit: Column, changed: Column, doc_col: str) -> dict[str, Column]:
+    """Columns after an edit: where ``hit``, the changed document and, if ``df`` has one, its ``body`` text."""
+    columns = {doc_col: F.when(hit, changed).otherwise(F.col(doc_col))}
+    if "body" in df.columns:
+        columns["body"] = F.when(hit, F.to_json(changed)).otherwise(F.col("body"))
+    return columns
+
+
 def update_many(df: DataFrame, cond: Callable[[Column], Column], edits: list[Edit], doc_col: str = "doc") -> DataFrame:
     """``updateMany``: apply ``edits`` in order to every matching document."""
     doc = F.col(doc_col)
-    return df.withColumn(doc_col, F.when(F.coalesce(cond(doc), F.lit(False)), apply_edits(doc, edits)).otherwise(doc))
+    return df.withColumns(_edited(df, F.coalesce(cond(doc), F.lit(False)), apply_edits(doc, edits), doc_col))
 
 
 def _first_id(df: DataFrame, cond: Callable[[Column], Column], id_col: str, doc_col: str) -> DataFrame:
@@ -134,7 +142,7 @@ def update_one(
     joined = df.join(first, df[id_col] == first["_first_id"], "left")
     hit = F.col("_first_id").isNotNull()
     doc = F.col(doc_col)
-    return joined.withColumn(doc_col, F.when(hit, apply_edits(doc, edits)).otherwise(doc)).drop("_first_id")
+    return joined.withColumns(_edited(df, hit, apply_edits(doc, edits), doc_col)).drop("_first_id")
 
 
 def replace_one(

@@ -1,10 +1,8 @@
 """Join building blocks.
 
-Broadcasting is only done behind a check: ``bounded_broadcast`` counts at most
-``max_rows + 1`` rows of the small side (a cheap, limited scan) and hints a
-broadcast only when the side is proven to be within the bound. Beyond it the
-join is left to the planner (sort-merge or shuffled hash join), so a dimension
-that grows with the data never overwhelms the driver or executors.
+Only one-row frames carry a broadcast hint. Everything else is left to the planner,
+which knows the sizes and re-plans at run time, so no result or plan depends on a row
+count read here.
 """
 
 from __future__ import annotations
@@ -15,24 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-# Default bound on rows of a side that may be broadcast.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def is_bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` holds at most ``max_rows`` rows (reads at most one more)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint if it is proven small, else unchanged."""
-    return F.broadcast(df) if is_bounded(df, max_rows) else df
-
-
-def left_join(left: DataFrame, right: DataFrame, on, max_broadcast_rows: int | None = None) -> DataFrame:
+def left_join(left: DataFrame, right: DataFrame, on) -> DataFrame:
     """Left join; unlike pandas, NULL keys never match. Duplicate right keys multiply rows."""
-    if max_broadcast_rows is not None:
-        right = bounded_broadcast(right, max_broadcast_rows)
     return left.join(right, on, "left")
 
 
@@ -45,51 +27,22 @@ def semi_join(left: DataFrame, keys: DataFrame, on) -> DataFrame:
     return left.join(keys, on, "left_semi")
 
 
-def role_lookup(
-    df: DataFrame,
-    dim: DataFrame,
-    roles: dict[str, str],
-    key: str = "entity_id",
-    value: str = "entity_name",
-    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
-    row_key: str | None = None,
-) -> DataFrame:
+def role_lookup(df: DataFrame, dim: DataFrame, roles: dict[str, str], key: str = "entity_id",
+                value: str = "entity_name") -> DataFrame:
     """Name each party: for every ``role_column -> output_column``, look up ``value``.
 
-    A dimension proven small is broadcast once and every role joins that one
-    projection (the exchange is reused). A larger dimension with a unique
-    ``row_key`` on ``df`` is joined once in long form - one row per (row, role)
-    - and pivoted back, so the cost is two shuffles whatever the number of
-    roles, instead of one shuffle of ``df`` per role.
+    The dimension is reduced to one row per key first (the smallest value), so a
+    repeated key never multiplies rows; all roles join that one projection.
     """
-    small = dim.select(F.col(key).alias("_role_key"), F.col(value).alias("_role_value"))
-    if row_key is not None and not is_bounded(small, max_broadcast_rows):
-        return _role_lookup_long(df, small, roles, row_key)
-    if row_key is not None or is_bounded(small, max_broadcast_rows):
-        small = F.broadcast(small)
+    names = dim.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("_role_key")).agg(F.min(value).alias("_role_value"))
     out = df
-    for i, (role_col, out_col) in enumerate(roles.items()):
-        alias = f"_r{i}"
-        side = small.alias(alias)
-        out = out.join(side, out[role_col] == F.col(f"{alias}._role_key"), "left")
-        out = out.withColumn(out_col, F.col(f"{alias}._role_value")).drop(F.col(f"{alias}._role_key")).drop(
-            F.col(f"{alias}._role_value")
-        )
+    for role_col, out_col in roles.items():
+        side = names.select(F.col("_role_key").alias(f"_key_{out_col}"), F.col("_role_value").alias(f"_value_{out_col}"))
+        out = out.join(side, F.col(role_col) == F.col(f"_key_{out_col}"), "left")
+        out = out.withColumn(out_col, F.col(f"_value_{out_col}")).drop(f"_key_{out_col}", f"_value_{out_col}")
     return out
 
 
-def _role_lookup_long(df: DataFrame, small: DataFrame, roles: dict[str, str], row_key: str) -> DataFrame:
-    pairs = F.array(*[F.struct(F.lit(out_col).alias("_role"), F.col(role_col).alias("_role_key"))
-                      for role_col, out_col in roles.items()])
-    long = df.select(row_key, F.explode(pairs).alias("_p")).select(row_key, "_p._role", "_p._role_key")
-    named = long.where(F.col("_role_key").isNotNull()).join(small, "_role_key")
-    wide = named.groupBy(row_key).agg(
-        *[F.max_by(F.when(F.col("_role") == out_col, F.col("_role_value")),
-                   F.when(F.col("_role") == out_col, F.lit(1))).alias(out_col) for out_col in roles.values()]
-    )
-    return df.join(wide, row_key, "left")
-
-
 def pivot_attributes(
     kv: DataFrame,
     on: str,
@@ -140,21 +93,14 @@ def first_match_lookup(
     value_col: str,
     out_col: str,
     case_blind: bool = True,
-    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Spreadsheet-style exact lookup of a fixed key: first row (by ``order_col``) wins.
 
-    The table is reduced to one row per (case-folded) key before the join, so
-    the broadcast side is bounded by the number of distinct keys.
+    The table is reduced to that one row, whose value joins as a scalar.
     """
-    fold = (lambda c: F.lower(c)) if case_blind else (lambda c: c)
-    reduced = table.where(F.col(match_col).isNotNull()).groupBy(fold(F.col(match_col)).alias("_lookup_key")).agg(
-        F.min_by(F.col(value_col), F.col(order_col)).alias(out_col)
-    )
-    wanted = fold(F.lit(key_value))
-    probe = df.withColumn("_lookup_key", wanted)
-    joined = probe.join(bounded_broadcast(reduced, max_broadcast_rows), "_lookup_key", "left")
-    return joined.drop("_lookup_key")
+    fold = F.lower if case_blind else (lambda c: c)
+    found = table.where(fold(F.col(match_col)) == fold(F.lit(key_value))).agg(F.min_by(value_col, order_col).alias(out_col))
+    return df.withColumn(out_col, found.scalar())
 
 
 def rows_at_max(df: DataFrame, col: str) -> DataFrame:

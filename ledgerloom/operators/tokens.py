@@ -14,7 +14,6 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.joins import bounded_broadcast
 from ledgerloom.session import ship_package
 
 Resolver = Callable[[pd.Series], pd.Series]
@@ -32,5 +31,5 @@ def resolve_tokens(df: DataFrame, token_col: str, resolver: Resolver, out_col: s
             yield pd.DataFrame({"_token": pdf["_token"], out_col: details.values})
 
     resolved = tokens.mapInPandas(resolve, f"_token string, {out_col} string")
-    joined = df.join(bounded_broadcast(resolved), F.trim(F.col(token_col)) == F.col("_token"), "left")
+    joined = df.join(resolved, F.trim(F.col(token_col)) == F.col("_token"), "left")
     return joined.withColumn(out_col, F.coalesce(F.col(out_col), F.lit(""))).drop("_token")

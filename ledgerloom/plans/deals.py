@@ -15,8 +15,8 @@ from pyspark.sql.window import Window
 from ledgerloom.functions.common import try_cast
 from ledgerloom.functions.dates import parse_datetime
 from ledgerloom.functions.lists import list_count, list_slot, list_sum
-from ledgerloom.operators.joins import bounded_broadcast, first_match_lookup, role_lookup
-from ledgerloom.session import read_table, run_dir, spread
+from ledgerloom.operators.joins import first_match_lookup, role_lookup
+from ledgerloom.session import read_table, run_dir
 
 PTC = "Ptc::Transaction"
 SECURITIZATION = "Securitization"
@@ -78,11 +78,11 @@ def _slot_columns(i: int) -> list[Column]:
         F.col("investor_value") if first else F.lit(None).cast("string")
     )
     amount = F.when(slotted, slot_amount(list_slot("investor_value", i - 1), F.col("amount"))).otherwise(
-        F.col("investor_amount").cast("decimal(38,5)") if first else F.lit(None).cast("decimal(38,5)")
+        F.col("investor_amount").try_cast("decimal(38,5)") if first else F.lit(None).cast("decimal(38,5)")
     )
     return [
         pick("id").alias(f"a{i}_investor_id"),
-        amount.cast(MONEY).alias(f"a{i}_investor_amount"),
+        amount.try_cast(MONEY).alias(f"a{i}_investor_amount"),
         value.alias(f"a{i}_investor_value"),
         pick("unit").alias(f"a{i}_investor_unit"),
         pick("rating").alias(f"a{i}_investor_rating"),
@@ -109,8 +109,8 @@ def deal_datamart(deals: DataFrame, entities: DataFrame) -> DataFrame:
         list_count("mcd_id").alias("mcd_count"),
         list_count("exp_interests").alias("exp_interests_count"),
         F.col("auditor_id").isNotNull().alias("pool_audited"),
-        cashflow.cast(MONEY).alias("cashflow_accepted"),
-        rejected.cast(MONEY).alias("_principal_rejected"),
+        cashflow.try_cast(MONEY).alias("cashflow_accepted"),
+        rejected.try_cast(MONEY).alias("_principal_rejected"),
         *slot_cols,
     )
     derived = (
@@ -123,7 +123,7 @@ def deal_datamart(deals: DataFrame, entities: DataFrame) -> DataFrame:
     roles.update(
         {"rating_agency_id": "rating_agency_name", "law_firm_id": "law_firm_name", "auditor_id": "auditor_name"}
     )
-    named = role_lookup(derived, entities, roles, row_key="id")
+    named = role_lookup(derived, entities, roles)
     single = t.isin(*SINGLE_INVESTOR_TYPES)
     for i in range(2, INVESTOR_SLOTS + 1):
         named = named.withColumn(
@@ -131,7 +131,7 @@ def deal_datamart(deals: DataFrame, entities: DataFrame) -> DataFrame:
         )
     typed = named.withColumns(
         {
-            **{c: F.col(c).cast(MONEY) for c in MONEY_COLUMNS},
+            **{c: F.col(c).try_cast(MONEY) for c in MONEY_COLUMNS},
             "released_on": parse_datetime("released_on", "yyyy-MM-dd"),
             "settled_on": parse_datetime("settled_on", "yyyy-MM-dd"),
             **{c: parse_datetime(c, "yyyy-MM-dd HH:mm:ss") for c in MILESTONES},
@@ -170,9 +170,7 @@ def investor_exposure(deals: DataFrame, entities: DataFrame) -> DataFrame:
     per_investor = investor_slots(deals).groupBy("investor_id").agg(
         F.count(F.lit(1)).alias("slots"), F.sum("slot_amount").cast("decimal(38,5)").alias("total_amount")
     )
-    names = bounded_broadcast(
-        entities.select(F.col("entity_id").alias("investor_id"), F.col("entity_name").alias("investor_name"))
-    )
+    names = entities.groupBy(F.col("entity_id").alias("investor_id")).agg(F.min("entity_name").alias("investor_name"))
     return per_investor.join(names, "investor_id", "left").select("investor_id", "investor_name", "slots", "total_amount")
 
 
@@ -197,7 +195,7 @@ def top_deals(deals: DataFrame, n: int = 10) -> DataFrame:
 
 def run_deal_datamart(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Full refresh of the datamart table (written, then read back)."""
-    mart = deal_datamart(spread(read_table(spark, tables_dir, "deals")), read_table(spark, tables_dir, "entities"))
+    mart = deal_datamart(read_table(spark, tables_dir, "deals"), read_table(spark, tables_dir, "entities"))
     out = run_dir(spark, "deal_datamart")
     mart.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)

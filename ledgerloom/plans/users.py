@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions import documents as d
 from ledgerloom.operators import documents as ops
 from ledgerloom.operators.ordering import delete_slice, find_one, slice_rows, with_positions
-from ledgerloom.session import read_table, run_dir, spread
+from ledgerloom.session import read_table, run_dir
 
 SENIOR_AGE = 60
 MINOR_AGE = 18
@@ -33,13 +33,14 @@ NEW_DOCUMENTS = (
 
 
 def load_collection(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``(doc_id, doc)`` with ``doc`` the parsed body."""
-    users = spread(read_table(spark, tables_dir, "user_docs"))
-    return users.select("doc_id", d.parse_document("body").alias("doc"))
+    """``(doc_id, body, doc)`` with ``doc`` the parsed body."""
+    users = read_table(spark, tables_dir, "user_docs")
+    return users.select("doc_id", "body", d.parse_document("body").alias("doc"))
 
 
 def to_bodies(coll: DataFrame) -> DataFrame:
-    return coll.select("doc_id", F.to_json("doc").alias("body"))
+    """The stored form: edited documents written anew, all others exactly as they were."""
+    return coll.select("doc_id", "body" if "body" in coll.columns else F.to_json("doc").alias("body"))
 
 
 def parse_users(coll: DataFrame) -> DataFrame:
@@ -224,14 +225,13 @@ def run_delete_user_slice(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_insert_user_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Append the new documents to a copy of the collection; stored rows are untouched."""
+    """The collection with the new documents, written beside it; stored rows are neither touched nor copied."""
     import json
 
     path = run_dir(spark, "user_collection")
-    read_table(spark, tables_dir, "user_docs").select("doc_id", "body").write.mode("overwrite").parquet(path)
     new = spark.createDataFrame([(i, json.dumps(b)) for i, b in NEW_DOCUMENTS], "doc_id bigint, body string")
-    new.write.mode("append").parquet(path)
-    return spark.read.parquet(path)
+    new.write.parquet(path)
+    return read_table(spark, tables_dir, "user_docs").select("doc_id", "body").unionByName(spark.read.parquet(path))
 
 
 def run_set_user_field(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ tune execution (adaptive execution, broadcast threshold, shuffle width).
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -63,6 +64,11 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/{job}/{uuid.uuid4().hex}"
 
 
+def job_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
+    """The folder that all runs of ``job`` over one folder of tables share."""
+    return f"{shared_dir(spark)}/{job}/{hashlib.sha256(tables_dir.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Path of one Parquet table inside a folder of tables."""
     return os.path.join(tables_dir, f"{name}.parquet")
@@ -104,17 +110,3 @@ def ship_package(spark: SparkSession) -> None:
                     packed.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
     spark.sparkContext.addPyFile(archive)
     spark.conf.set(_SHIPPED_FLAG, "true")
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a coarse input over all cores before CPU-heavy per-row work.
-
-    An input that arrives in fewer splits than the cluster has cores (a single
-    small file with one row group) is round-robin repartitioned; inputs that
-    already arrive in many splits, as large tables do, are left alone, so this
-    never adds a shuffle at scale.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df

@@ -17,35 +17,36 @@ NO_QUOTE = "\u0000"
 
 
 def _header_names(spark: SparkSession, path: str, sep: str) -> list[str]:
-    """Trimmed column names from the first line of the first file."""
+    """Column names as written in the first line of the first file."""
     first = spark.read.text(path).limit(1).collect()
-    if not first:
-        return []
-    return [name.strip() for name in first[0][0].split(sep)]
+    return first[0][0].split(sep) if first else []
 
 
 def read_delimited(spark: SparkSession, path: str, schema: StructType, sep: str = "|") -> DataFrame:
     """Delimited text with a header whose names may be padded, read under ``schema``.
 
-    Header names are trimmed and matched to the schema by name, so the file's
-    column order does not matter. Empty fields read as NULL; quoting is off.
+    Header names are trimmed and matched to the schema by name, so their order
+    does not matter. Every file must have the same header; another one ends the
+    read instead of swapping columns. Empty fields read as NULL; quoting is off.
     """
-    names = _header_names(spark, path, sep)
+    written = _header_names(spark, path, sep)
+    names = [name.strip() for name in written]
     by_name = {f.name: f for f in schema.fields}
     missing = [n for n in by_name if n not in names]
     if missing:
         raise ValueError(f"columns missing from the header: {missing}")
-    file_schema = StructType([by_name.get(n, StructField(n, StringType())) for n in names])
+    file_schema = StructType([StructField(raw, by_name[n].dataType if n in by_name else StringType())
+                              for raw, n in zip(written, names)])
     df = (
         spark.read.option("header", "true")
         .option("sep", sep)
         .option("quote", NO_QUOTE)
-        .option("enforceSchema", "true")
+        .option("enforceSchema", "false")
         .option("mode", "FAILFAST")
         .schema(file_schema)
         .csv(path)
     )
-    return df.select(*[F.col(f.name) for f in schema.fields])
+    return df.toDF(*names).select(*[F.col(f"`{f.name}`") for f in schema.fields])
 
 
 def read_records(spark: SparkSession, path: str, terminator: str = ";", sep: str = "|",
@@ -53,14 +54,17 @@ def read_records(spark: SparkSession, path: str, terminator: str = ";", sep: str
     """Text files of ``terminator``-ended records split on ``sep``; blank records dropped.
 
     Empty fields become NULL; other text is kept exactly. With ``names`` the
-    fields become named string columns, else a single ``fields`` array.
+    fields become named string columns, else a single ``fields`` array. A record
+    with more fields than names is an error.
     """
     raw = spark.read.option("lineSep", terminator).text(path)
     records = raw.where(~F.col("value").rlike(r"^\s*$"))
     fields = F.split(F.col("value"), _regex_quote(sep), -1)
     if names is None:
         return records.select(fields.alias("fields"))
-    return records.select(*[blank_to_null(F.get(fields, i)).alias(n) for i, n in enumerate(names)])
+    surplus = F.raise_error(F.concat(F.lit(f"a record has more than {len(names)} fields: "), F.substring("value", 1, 200)))
+    checked = records.select(F.when(F.size(fields) > len(names), surplus).otherwise(fields).alias("fields"))
+    return checked.select(*[blank_to_null(F.get("fields", F.lit(i))).alias(n) for i, n in enumerate(names)])
 
 
 def _regex_quote(sep: str) -> str:
@@ -73,11 +77,15 @@ def resplit_records(df: DataFrame, col: str, n: int, sep: str = "|", names: list
     """Break text holding consecutive ``n``-field records with no record break into rows.
 
     Each text is split on ``sep`` and cut into slices of ``n`` fields; the
-    work is per row, so texts are processed in parallel.
+    work is per row, so texts are processed in parallel. A short last record
+    keeps its fields, the others being NULL; one empty field after a final
+    ``sep`` is no record.
     """
     fields = F.split(F.col(col), _regex_quote(sep), -1)
-    records = F.floor(F.size(fields) / n).cast("int")
-    # Whole records only; empty text (one empty field) gives none. sequence() would count down for 0.
+    used = F.when(F.get(fields, F.size(fields) - 1) == "", F.when(F.size(fields) % n == 1 % n, F.size(fields) - 1)
+                  .otherwise(F.size(fields))).otherwise(F.size(fields))
+    records = F.ceil(used / n).cast("int")
+    # Empty text gives no record; sequence() would count down for 0.
     starts = F.when(records > 0, F.sequence(F.lit(0), records - 1)).otherwise(F.array().cast("array<int>"))
     chunks = df.select(fields.alias("_f"), F.explode(starts).alias("_i"))
     rec = F.slice(F.col("_f"), F.col("_i") * n + 1, n)

@@ -16,6 +16,7 @@ import math
 import os
 import re
 import zipfile
+from urllib.parse import quote
 from collections.abc import Iterator
 from xml.sax.saxutils import escape
 
@@ -113,8 +114,9 @@ def workbook_bytes(sheet_name: str, header: list[str], rows: list[list]) -> byte
     return buf.getvalue()
 
 
-def _safe_name(text: str) -> str:
-    return re.sub(r"[^A-Za-z0-9._-]+", "_", text or "none")
+def _safe_name(section: object) -> str:
+    """A file name that no other section has: other signs are percent-encoded, no value is ``%none``."""
+    return "%none" if section is None or pd.isna(section) else quote(str(section), safe="")
 
 
 def write_workbooks(df: DataFrame, folder: str, file_by: str, max_rows: int = SHEET_MAX_ROWS - 1) -> DataFrame:
@@ -135,7 +137,7 @@ def write_workbooks(df: DataFrame, folder: str, file_by: str, max_rows: int = SH
         section = pdf[file_by].iloc[0]
         rows = [[None if (isinstance(v, float) and math.isnan(v)) else v for v in rec]
                 for rec in pdf[columns].astype(object).where(pdf[columns].notna(), None).values.tolist()]
-        name = f"{_safe_name(str(section))}.xlsx"
+        name = f"{_safe_name(section)}.xlsx"
         os.makedirs(local_folder, exist_ok=True)
         path = os.path.join(local_folder, name)
         tmp = f"{path}.tmp-{os.getpid()}"

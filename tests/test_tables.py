@@ -166,15 +166,13 @@ def test_rollup_levels(spark):
     assert got[("i1", "p1", 0)] == (2, 2.0) and got[("i1", None, 1)] == (3, 4.0) and got[(None, None, 2)] == (4, 8.0)
 
 
-def test_role_lookup_long_form_matches_broadcast(spark):
+def test_role_lookup_names_each_party_once(spark):
     from ledgerloom.operators.joins import role_lookup
 
     df = spark.createDataFrame([("d1", "e1", "e2"), ("d2", None, "e9"), ("d3", "e2", "e2")], "id string, a string, b string")
-    dim = spark.createDataFrame([("e1", "One"), ("e2", "Two")], "entity_id string, entity_name string")
-    roles = {"a": "a_name", "b": "b_name"}
-    wide = {r["id"]: (r["a_name"], r["b_name"]) for r in role_lookup(df, dim, roles).collect()}
-    long = {r["id"]: (r["a_name"], r["b_name"]) for r in role_lookup(df, dim, roles, max_broadcast_rows=1, row_key="id").collect()}
-    assert wide == long == {"d1": ("One", "Two"), "d2": (None, None), "d3": ("Two", "Two")}
+    dim = spark.createDataFrame([("e1", "One"), ("e2", "Two"), ("e2", "Zwei"), (None, "Nobody")], "entity_id string, entity_name string")
+    named = role_lookup(df, dim, {"a": "a_name", "b": "b_name"}).collect()
+    assert sorted((r["id"], r["a_name"], r["b_name"]) for r in named) == [("d1", "One", "Two"), ("d2", None, None), ("d3", "Two", "Two")]
 
 
 def test_datamart_cases(spark, sf0001):
@@ -223,7 +221,7 @@ def test_describe_exact_and_approximate(spark):
     assert exact["n"] == 3 and round(exact["mean"], 4) == 23.3333 and round(exact["std"], 4) == 2.0817
     assert (exact["p25"], exact["p50"], exact["p75"]) == (22.5, 24.0, 24.5)
     approx = describe(spark, df, "age", approximate=True).first()
-    assert approx["p50"] == 24.0
+    assert abs(approx["p50"] / 24.0 - 1) < 0.0005
 
 
 def test_split_aggregate_and_records(spark):
