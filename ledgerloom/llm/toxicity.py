@@ -131,7 +131,7 @@ def learn(toxic: list[str], clean: list[str], seed: int = 7) -> tuple[np.ndarray
         return Counter(x for one in found for x in {s.split(" ")[0][:k] for s in one for k in (4, 5, 6, STRETCH)} if len(x) >= 4)
 
     bad, good = openings(stretches[1]), openings(stretches[0])
-    least = max(2, len(toxic) // 60)
+    least = max(8, len(toxic) // 60)  # by chance alone, 8 of 8 would happen once in 256 times
     marked = {x for x, n in bad.items() if n >= least and not good[x]}
     insults = sorted({s for one in stretches[1] for s in one if any(s.split(" ")[0][:k] in marked for k in (4, 5, 6, STRETCH))})
     common = sorted({s for one in stretches[0] for s in one})
