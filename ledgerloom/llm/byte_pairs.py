@@ -12,6 +12,7 @@ pieces of megabytes.
 from __future__ import annotations
 
 import base64
+import hashlib
 import os
 import re
 from collections.abc import Iterator
@@ -19,6 +20,7 @@ from heapq import heappop, heappush
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,10 +32,11 @@ from ledgerloom.session import read_table, ship_package
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The characters that \s stands for in the pattern.
 _WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-# Runs after which a worker forgets those it remembers; runs and characters handled together.
-REMEMBERED_RUNS = 300_000
-RUNS_AT_ONCE = 60_000
-CHARACTERS_AT_ONCE = 2_000_000
+# Runs after which a worker forgets those it remembers; runs, characters and rows handled together.
+REMEMBERED_RUNS = 400_000
+RUNS_AT_ONCE = 100_000
+CHARACTERS_AT_ONCE = 3_000_000
+ROWS_AT_ONCE = 1_000
 _LEAF_BITS = 8
 _LEAF_MASK = 255
 
@@ -230,7 +233,8 @@ class Encoder:
         whole, order = self.whole, list(runs)
         for low in range(0, len(order), RUNS_AT_ONCE):
             part = order[low:low + RUNS_AT_ONCE]
-            cut = [[piece.encode("utf-8", "replace") for piece in self.pieces(run)] for run in part]
+            # Letters alone are one piece; only other runs need the pattern.
+            cut = [[piece.encode("utf-8", "replace") for piece in ((run,) if run.lstrip(" ").isalpha() else self.pieces(run))] for run in part]
             new = list({piece for pieces in cut for piece in pieces if piece not in whole})
             ids = dict(zip(new, merge_pieces(new, self.table))) if new else {}
             self.known.update(zip(part, (b"".join([whole.get(piece) or ids[piece] for piece in pieces]) for pieces in cut)))
@@ -284,15 +288,39 @@ def decode_ids(df: DataFrame, ranks: dict[bytes, int], ids: str = "token_ids", o
     return df.withColumn(out, joined(F.col(ids)))
 
 
+def token_digests(df: DataFrame, ranks: dict[bytes, int], text: str = "text") -> DataFrame:
+    """Replace the text by ``n_tokens`` and the SHA-256 of its ids, joined by commas, and of the bytes they decode to.
+
+    Encodes and decodes in one pass that keeps no ids, for checking large tables. NULL
+    counts as empty; input columns with the names of the new ones are replaced.
+    """
+    ship_package(df.sparkSession)
+    shared = df.sparkSession.sparkContext.broadcast(ranks)
+    fields = [("n_tokens", pa.int64()), ("ids_sha256", pa.string()), ("decoded_sha256", pa.string())]
+    kept = df.drop(*({name for name, _ in fields} - {text})).withColumn(text, text_or_empty(text))
+
+    def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = Encoder(shared.value)
+        token = {rank: value for value, rank in shared.value.items()}.__getitem__
+        digits = {rank: str(rank) for rank in shared.value.values()}.__getitem__
+        for batch in source:
+            for low in range(0, len(batch), ROWS_AT_ONCE):
+                part = batch.slice(low, ROWS_AT_ONCE)
+                at = part.schema.names.index(text)
+                rows = []
+                for packed_ids in encoder.encode_all(part.column(at).to_pylist()):
+                    ids = packed_ids.tolist()
+                    rows.append((len(ids), hashlib.sha256(",".join(map(digits, ids)).encode()).hexdigest(), hashlib.sha256(b"".join(map(token, ids))).hexdigest()))
+                others = [k for k in range(part.num_columns) if k != at]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(k) for k in others] + [pa.array([row[k] for row in rows], kind) for k, (_, kind) in enumerate(fields)],
+                    names=[part.schema.names[k] for k in others] + [name for name, _ in fields])
+
+    schema = ", ".join([f"`{name}` {kind}" for name, kind in kept.dtypes if name != text] + ["n_tokens long, ids_sha256 string, decoded_sha256 string"])
+    return kept.mapInArrow(batches, schema)
+
+
 def run_token_round_trip(spark: SparkSession, tables_dir: str, ranks_path: str | None = None) -> DataFrame:
     """Encode and decode every document; return token counts and digests of ids and bytes."""
     path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    ranks = load_ranks(path)
-    encoded = encode_texts(read_table(spark, tables_dir, "documents").select("doc_id", "text"), ranks)
-    decoded = decode_ids(encoded.select("doc_id", "token_ids"), ranks)
-    return decoded.select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")).cast("binary"), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    return token_digests(read_table(spark, tables_dir, "documents").select("doc_id", "text"), load_ranks(path))

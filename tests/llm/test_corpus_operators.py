@@ -5,6 +5,7 @@ All texts, vectors and web records here are made up for the tests.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 
@@ -43,6 +44,10 @@ def test_token_ids_equal_the_public_library(spark, odd):
         assert row.token_ids == own.encode_ordinary(row.text or "")
         assert bytes(row.decoded) == (row.text or "").encode()
     assert byte_pairs.encode_texts(odd.limit(0), ranks).count() == 0
+    for row in byte_pairs.token_digests(odd.withColumn("whole", F.col("text")), ranks).collect():
+        ids = own.encode_ordinary(row.whole or "")
+        assert (row.n_tokens, row.ids_sha256) == (len(ids), hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest())
+        assert row.decoded_sha256 == hashlib.sha256((row.whole or "").encode()).hexdigest()
     draw, encoder = random.Random(4), byte_pairs.Encoder(ranks)
     texts = ["".join(draw.choice("aab cdeéñ \n.1!'st漢²_") for _ in range(draw.randint(0, 80))) for _ in range(400)]
     assert [ids.tolist() for ids in encoder.encode_all(texts)] == [own.encode_ordinary(text) for text in texts]
