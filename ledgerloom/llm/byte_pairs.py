@@ -15,7 +15,7 @@ import base64
 import hashlib
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from heapq import heappop, heappush
 
 import numpy as np
@@ -25,7 +25,6 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.common import text_or_empty
 from ledgerloom.session import read_table, ship_package
 
 # How the vocabulary's texts are cut into pieces before any merge.
@@ -255,22 +254,40 @@ class Encoder:
         return out
 
 
-def encode_texts(df: DataFrame, ranks: dict[bytes, int], text: str = "text", out: str = "token_ids") -> DataFrame:
-    """Add ``out``: the token ids (array of int) of each whole text; NULL counts as empty.
+def _encode_rows(df: DataFrame, ranks: dict[bytes, int], text: str, made: str,
+                 fields: Callable[[list[str], list[np.ndarray], list[bytes]], dict[str, pa.Array]]) -> DataFrame:
+    """``df`` plus the columns that ``fields`` makes of texts, packed ids and decoded bytes, some rows at a time."""
+    ship_package(df.sparkSession)
+    shared = df.sparkSession.sparkContext.broadcast(ranks)  # a vocabulary: fixed size, whatever the tables hold
+
+    def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = Encoder(shared.value)
+        token = {rank: value for value, rank in shared.value.items()}.__getitem__
+        for batch in source:
+            for low in range(0, len(batch), ROWS_AT_ONCE):
+                part = batch.slice(low, ROWS_AT_ONCE)
+                texts = [value or "" for value in part.column(part.schema.names.index(text)).to_pylist()]
+                ids = encoder.encode_all(texts)
+                new = fields(texts, ids, [b"".join(map(token, one.tolist())) for one in ids])
+                yield pa.RecordBatch.from_arrays([*part.columns, *new.values()], names=[*part.schema.names, *new])
+
+    schema = ", ".join([f"`{name}` {kind}" for name, kind in df.dtypes] + [made])
+    return df.mapInArrow(batches, schema)
+
+
+def encode_texts(df: DataFrame, ranks: dict[bytes, int], text: str = "text", out: str = "token_ids", lossless: str = "lossless") -> DataFrame:
+    """Add ``out``, the token ids (array of int) of each whole text, and ``lossless``: whether they decode to it.
 
-    An input column named ``out`` is replaced. No token is treated as special.
+    NULL counts as empty. Input columns with the names of the new ones are replaced. No
+    token is treated as special.
     """
-    spark = df.sparkSession
-    ship_package(spark)
-    shared = spark.sparkContext.broadcast(ranks)  # a vocabulary: fixed size, whatever the tables hold
 
-    @F.pandas_udf("array<int>")
-    def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = Encoder(shared.value)
-        for texts in batches:
-            yield pd.Series(encoder.encode_all(texts.tolist()), dtype=object)
+    def fields(texts: list[str], ids: list[np.ndarray], decoded: list[bytes]) -> dict[str, pa.Array]:
+        offsets = pa.array(np.cumsum([0] + [len(one) for one in ids]), pa.int32())
+        lists = pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(ids) if ids else [], pa.int32()))
+        return {out: lists, lossless: pa.array([text.encode("utf-8", "replace") == back for text, back in zip(texts, decoded)])}
 
-    return df.withColumn(out, ids(text_or_empty(text)))
+    return _encode_rows(df.drop(out, lossless), ranks, text, f"`{out}` array<int>, `{lossless}` boolean", fields)
 
 
 def decode_ids(df: DataFrame, ranks: dict[bytes, int], ids: str = "token_ids", out: str = "decoded") -> DataFrame:
@@ -294,30 +311,15 @@ def token_digests(df: DataFrame, ranks: dict[bytes, int], text: str = "text") ->
     Encodes and decodes in one pass that keeps no ids, for checking large tables. NULL
     counts as empty; input columns with the names of the new ones are replaced.
     """
-    ship_package(df.sparkSession)
-    shared = df.sparkSession.sparkContext.broadcast(ranks)
-    fields = [("n_tokens", pa.int64()), ("ids_sha256", pa.string()), ("decoded_sha256", pa.string())]
-    kept = df.drop(*({name for name, _ in fields} - {text})).withColumn(text, text_or_empty(text))
 
-    def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(shared.value)
-        token = {rank: value for value, rank in shared.value.items()}.__getitem__
-        digits = {rank: str(rank) for rank in shared.value.values()}.__getitem__
-        for batch in source:
-            for low in range(0, len(batch), ROWS_AT_ONCE):
-                part = batch.slice(low, ROWS_AT_ONCE)
-                at = part.schema.names.index(text)
-                rows = []
-                for packed_ids in encoder.encode_all(part.column(at).to_pylist()):
-                    ids = packed_ids.tolist()
-                    rows.append((len(ids), hashlib.sha256(",".join(map(digits, ids)).encode()).hexdigest(), hashlib.sha256(b"".join(map(token, ids))).hexdigest()))
-                others = [k for k in range(part.num_columns) if k != at]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(k) for k in others] + [pa.array([row[k] for row in rows], kind) for k, (_, kind) in enumerate(fields)],
-                    names=[part.schema.names[k] for k in others] + [name for name, _ in fields])
-
-    schema = ", ".join([f"`{name}` {kind}" for name, kind in kept.dtypes if name != text] + ["n_tokens long, ids_sha256 string, decoded_sha256 string"])
-    return kept.mapInArrow(batches, schema)
+    def digests(texts: list[str], ids: list[np.ndarray], decoded: list[bytes]) -> dict[str, pa.Array]:
+        joined = [",".join(map(str, one.tolist())).encode() for one in ids]
+        return {"n_tokens": pa.array([len(one) for one in ids], pa.int64()),
+                "ids_sha256": pa.array([hashlib.sha256(one).hexdigest() for one in joined], pa.string()),
+                "decoded_sha256": pa.array([hashlib.sha256(one).hexdigest() for one in decoded], pa.string())}
+
+    kept = df.drop("n_tokens", "ids_sha256", "decoded_sha256")
+    return _encode_rows(kept, ranks, text, "n_tokens long, ids_sha256 string, decoded_sha256 string", digests).drop(text)
 
 
 def run_token_round_trip(spark: SparkSession, tables_dir: str, ranks_path: str | None = None) -> DataFrame:
