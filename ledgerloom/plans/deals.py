@@ -3,11 +3,14 @@
 The datamart is written in one pass over ``deals``: the investor slots are
 chosen per row by deal type (no branch per type and no union), and the seven
 party and investor names come from one entity projection that is broadcast
-once (behind a size check) and reused by every lookup.
+once and reused by every lookup.
 """
 
 from __future__ import annotations
 
+import re
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -16,7 +19,7 @@ from ledgerloom.functions.common import try_cast
 from ledgerloom.functions.dates import parse_datetime
 from ledgerloom.functions.lists import list_count, list_slot, list_sum
 from ledgerloom.operators.joins import first_match_lookup, role_lookup
-from ledgerloom.session import read_table, run_dir
+from ledgerloom.session import job_dir, read_table, run_dir
 
 PTC = "Ptc::Transaction"
 SECURITIZATION = "Securitization"
@@ -205,6 +208,22 @@ def run_investor_exposure_by_entity(spark: SparkSession, tables_dir: str) -> Dat
     return investor_exposure(read_table(spark, tables_dir, "deals"), read_table(spark, tables_dir, "entities"))
 
 
+def publish_deal_overview(spark: SparkSession, deals: DataFrame, database: str, folder: str) -> DataFrame:
+    """Refresh the external table ``deal_overview`` in full, by the statements in ``publish_deal_overview.sql``."""
+    if not re.fullmatch(r"\w+", database):
+        raise ValueError("a database name has only letters, digits and underscores")
+    text = resources.files(__package__).joinpath("publish_deal_overview.sql").read_text(encoding="utf-8")
+    for statement in filter(None, map(str.strip, re.split(r";\s*(?:\n|$)", text))):
+        spark.sql(statement.replace("{database}", database).replace("{folder}", folder.replace("'", "\\'")), deals=deals)
+    return spark.table(f"{database}.deal_overview")
+
+
+def run_refresh_deal_overview_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One database and folder for all runs over the same tables."""
+    folder = job_dir(spark, "deal_overview", tables_dir)
+    return publish_deal_overview(spark, read_table(spark, tables_dir, "deals"), f"deals_{folder.rsplit('/', 1)[1]}", folder)
+
+
 def run_convert_deal_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return convert_amounts(read_table(spark, tables_dir, "deals"), read_table(spark, tables_dir, "fx_rates"))
 

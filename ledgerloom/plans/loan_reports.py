@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.amounts import bar_fraction, value_band
 from ledgerloom.functions.nested import array_totals, nested_field, presence_labels
+from ledgerloom.operators.joins import first_per_group
 from ledgerloom.session import read_table, run_dir
 from ledgerloom.sources.workbooks import write_workbooks
 
@@ -151,6 +152,17 @@ def run_borrower_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return borrower_report(read_table(spark, tables_dir, "loan_documents"))
 
 
+def first_loan_per_client(docs: DataFrame) -> DataFrame:
+    """Each client's earliest disbursed document; a client without a date gets its first by id."""
+    first = first_per_group(docs.select("customer_id", "_id", "deal_name", "disbursement_date", "facility_limit"), ["customer_id"],
+                            [F.col("disbursement_date").asc_nulls_last(), F.col("_id").asc()])
+    return first.withColumnRenamed("_id", "doc_id")
+
+
+def run_first_loan_per_client(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return first_loan_per_client(read_table(spark, tables_dir, "loan_documents"))
+
+
 def run_fee_value_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fee_value_bands(read_table(spark, tables_dir, "loan_documents"))
 
