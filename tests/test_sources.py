@@ -14,7 +14,7 @@ from ledgerloom.operators.tables import filter_in, splice_columns, trim_headers
 from ledgerloom.operators.tokens import resolve_tokens
 from ledgerloom.sources.catalog import read_documents, sql_source
 from ledgerloom.sources.files import consolidate_parts, read_delimited, read_records, resplit_records, write_csv
-from ledgerloom.sources.workbooks import read_workbooks, sheet_extents, write_workbooks
+from ledgerloom.sources.workbooks import import_sheet, read_workbooks, save_workbook, sheet_extents, write_workbooks
 
 
 def _write(folder, name, text):
@@ -101,3 +101,17 @@ def test_resolve_tokens_once_each(spark):
 
     got = {r["id"]: r["resolved"] for r in resolve_tokens(df, "token", resolver).collect()}
     assert got == {1: "Asha", 2: "Asha", 3: "", 4: "", 5: ""}
+
+
+def test_sheets_follow_their_links_and_long_sections_go_on(spark):
+    folder = tempfile.mkdtemp(prefix="books-")
+    for k, order in enumerate((("Paid", "Open"), ("Open", "Paid"))):
+        save_workbook(folder, f"b{k}.xlsx", [(name, [["id", "amount", "note"], [f"{name}{k}", 1.5, ""]]) for name in order])
+    schema = spark.createDataFrame([], "id string, amount double").schema
+    assert sorted(tuple(r) for r in import_sheet(spark, folder, "Paid", "A2:B", schema).collect()) == [("Paid0", 1.5), ("Paid1", 1.5)]
+    long = tempfile.mkdtemp(prefix="books-")
+    manifest = write_workbooks(spark.range(5).select(F.lit("s/1").alias("section"), "id"), f"file://{long}", "section", max_rows=2).collect()
+    assert [(r["section"], r["data_rows"]) for r in manifest] == [("s/1", 5)]
+    cells = read_workbooks(spark, long, cells="B2:B")
+    assert {r["sheet"] for r in cells.collect()} == {"s_1", "s_1 (2)", "s_1 (3)"}
+    assert sorted(r["value"] for r in cells.collect()) == ["0", "1", "2", "3", "4"]
