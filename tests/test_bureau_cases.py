@@ -116,12 +116,14 @@ def test_amount_text(spark, text, expected):
     assert got == expected
 
 
-def test_dedupe_is_idempotent(spark, accounts):
+def test_dedupe_is_idempotent(spark, accounts, tmp_path):
     doubled = accounts.unionByName(accounts).unionByName(accounts.limit(1))
-    once, report = bureau.dedupe_accounts(doubled)
-    twice, _ = bureau.dedupe_accounts(once)
+    doubled.write.parquet(str(tmp_path / "first" / "bureau_accounts.parquet"))
+    once = bureau.run_dedupe_bureau_extract(spark, str(tmp_path / "first"))
+    once.write.parquet(str(tmp_path / "second" / "bureau_accounts.parquet"))
+    twice = bureau.run_dedupe_bureau_extract(spark, str(tmp_path / "second"))
     assert once.count() == 3 and twice.count() == 3
-    assert report.first().asDict() == {"input_rows": 7, "duplicates_dropped": 4}
+    assert bureau.duplicates_report(doubled, once).first().asDict() == {"input_rows": 7, "duplicates_dropped": 4}
 
 
 def test_latest_score_ties_prefer_larger_score(spark):
