@@ -95,10 +95,21 @@ def test_repeated_passages_go_from_later_documents_only(spark, odd):
     assert len(same) == len(ODD_TEXTS) and all(r.text == (ODD_TEXTS[r.doc_id] or "") for r in same)
 
 
-def test_longest_series_rises_in_both():
-    assert repeated_blocks.aligned([(1, 5), (2, 1), (3, 2), (4, 9), (5, 3)])[::-1] == [2, 3, 5]
-    text = prose(1, 100) + "\n\n x. y"
-    assert "".join(repeated_blocks.cut_lines(text)) == text
+def test_passages_inside_long_lines_go_to_the_word(spark):
+    words = lambda seed, n: prose(seed, n).replace(".", "")
+    passage = words(70, 45)
+    rows = [(1, f"{words(71, 33)} one {passage} two {words(72, 50)}"), (2, f"{words(73, 41)} three {passage} four {words(74, 37)}"),
+            (3, f"{words(75, 20)} five {' '.join(passage.split()[:29])} six {words(76, 20)}")]
+    got = {r.doc_id: r for r in repeated_blocks.remove_repeated_blocks(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert (got[2].text, got[2].deleted_words, got[2].repeats) == (f"{words(73, 41)} three four {words(74, 37)}", 45, [1])
+    assert got[1].text == rows[0][1] and got[3].text == rows[2][1]  # 29 words are no block
+
+
+def test_common_blocks_share_an_anchor():
+    for seed in range(200):
+        block = prose(seed, 30)
+        alone = set(repeated_blocks.anchors(block)[0].tolist())
+        assert alone and alone <= set(repeated_blocks.anchors(f"{prose(seed + 1000, seed)} {block} {prose(seed + 2000, 50)}")[0].tolist())
 
 
 def test_leaks_are_found_with_other_values_too(spark, odd):
