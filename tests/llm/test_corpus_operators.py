@@ -105,6 +105,13 @@ def test_passages_inside_long_lines_go_to_the_word(spark):
     assert got[1].text == rows[0][1] and got[3].text == rows[2][1]  # 29 words are no block
 
 
+def test_passages_go_in_any_order_and_each_time(spark):
+    one, two = prose(80, 60), prose(81, 40)
+    rows = [(1, f"{one} {prose(82, 30)} {two}"), (2, f"{prose(83, 20)}\n{two}\n{prose(84, 20)}\n{one}\n{prose(85, 20)}\n{two}\n{prose(86, 20)}")]
+    got = {r.doc_id: r for r in repeated_blocks.remove_repeated_blocks(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[2].text == "\n".join(prose(k, 20) for k in (83, 84, 85, 86)) and got[2].deleted_words == 140
+
+
 def test_common_blocks_share_an_anchor():
     for seed in range(200):
         block = prose(seed, 30)
