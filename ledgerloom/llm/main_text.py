@@ -2,9 +2,9 @@
 
 A page is a sequence of tags and words. Words score positive and tags negative, with
 weights learned from labelled pages: those whose markup names their article
-(``<article>`` or ``<main>``). A word's weight depends on the element it stands in, so
-the words of menus, notices or comments count against a region. One linear scan finds
-the region with the largest sum; elements in it that learned as clutter are left out.
+(``<article>`` or ``<main>``). Weights depend on the element, and menus, notices or
+comments are learned apart: their list items say nothing about lists in an article. One
+linear scan finds the region with the largest sum; only clutter in it is left out.
 """
 
 from __future__ import annotations
@@ -47,7 +47,7 @@ def page_parts(page: str) -> list[tuple[str, str, bool, int, str]]:
     """(kind, element, clutter, words, text) for each tag and stretch of text, in order.
 
     kind is ``tag`` or ``text``; ``element`` names the innermost element, with its
-    class; ``clutter`` tells whether any open element is known as clutter.
+    class; ``clutter`` tells whether it or an element around it is known as clutter.
     """
     parts, open_elements, at = [], [("", "", False)], 0
 
@@ -66,7 +66,7 @@ def page_parts(page: str) -> list[tuple[str, str, bool, int, str]]:
         gap = "" if name in _INLINE else " "
         if match[2]:
             depth = next((k for k in range(len(open_elements) - 1, 0, -1) if open_elements[k][0] == name), 0)
-            element = open_elements[depth][1] if depth else name
+            element, clutter = open_elements[depth][1:] if depth else (name, open_elements[-1][2])
             if depth:
                 del open_elements[depth:]
         else:
@@ -82,11 +82,15 @@ def page_parts(page: str) -> list[tuple[str, str, bool, int, str]]:
                     open_elements.append((name, open_elements[-1][1], clutter))
                 else:
                     open_elements.append((name, element, clutter))
-        parts.append(("tag", element, False, 0, gap))
+        parts.append(("tag", element, clutter, 0, gap))
     add_text(page[at:])
     return parts
 
 
+def _tag_key(element: str, clutter: bool) -> str:
+    return f"{element} in clutter" if clutter else element
+
+
 def learn_weights(pages: list[str]) -> dict[str, dict[str, float]]:
     """Weights of tags and of words by element: log odds of standing inside an article."""
     counts = {(kind, inside): Counter() for kind in ("tag", "text") for inside in (False, True)}
@@ -96,8 +100,11 @@ def learn_weights(pages: list[str]) -> dict[str, dict[str, float]]:
         if len(marks) < 2:
             continue
         for k, (kind, element, clutter, words, _) in enumerate(parts):
-            if k not in marks:
-                counts[kind, marks[0] < k < marks[-1] and not clutter][element] += words if kind == "text" else 1
+            inside = marks[0] < k < marks[-1]
+            if kind == "text" and not clutter:
+                counts[kind, inside][element] += words
+            elif kind == "tag" and k not in marks:
+                counts[kind, inside][_tag_key(element, clutter)] += 1
     weights: dict[str, dict[str, float]] = {}
     for kind in ("tag", "text"):
         inside, outside = counts[kind, True], counts[kind, False]
@@ -124,12 +131,12 @@ def extract(page: str, weights: dict[str, dict[str, float]]) -> str:
     scores, keep = [], []
     for kind, element, clutter, words, _ in parts:
         if kind == "tag":
-            scores.append(min(0.0, weights["tag"].get(element, -1.0)) - 0.1)
+            scores.append(min(0.0, weights["tag"].get(_tag_key(element, clutter), -1.0)) - 0.1)
             keep.append(True)
         else:
             weight = -1.0 if clutter else weights["text"].get(element, UNSEEN_WORD)
             scores.append(weight * words)
-            keep.append(weight > 0)
+            keep.append(not clutter)
     low, high = best_region(scores)
     return " ".join("".join(parts[k][4] if keep[k] else " " for k in range(low, high)).split())
 

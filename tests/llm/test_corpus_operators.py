@@ -176,6 +176,14 @@ def test_main_text_of_pages(spark, odd):
     assert len(got) == len(ODD_TEXTS) and all(r.n_chars == len(r.text) for r in got)
 
 
+def test_lists_stay_in_an_article_though_labelled_pages_have_them_in_menus_only():
+    page = '<nav><ul><li>Home</li><li>All our news</li></ul></nav><article><h1>Head</h1><p>{}</p>{}<p>{}</p></article><footer><ul><li>About us</li></ul></footer>'
+    weights = main_text.learn_weights([page.format(prose(k, 40), "", prose(k + 50, 40)) for k in range(20)])
+    items = [prose(k, 3) for k in range(200, 230)]
+    listed = "<ul>" + "".join(f"<li>{item}</li>" for item in items) + "</ul>"
+    assert main_text.extract(page.format(prose(90, 30), listed, prose(91, 30)), weights) == " ".join(["Head", prose(90, 30), *items, prose(91, 30)])
+
+
 def test_archive_derivatives_keep_their_links(spark, tmp_path):
     body = "<html><body><p>One</p><script>x()</script><p>Two &amp; three</p></body></html>"
     block = f"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\nX-Own: kept\r\n\r\n{body}"
