@@ -26,6 +26,8 @@ from ledgerloom.session import read_table, ship_package
 LABELLED_TEXTS = 1_000
 LANDMARKS = 160
 DECAY = 0.7
+# An insult's opening is so many times as frequent in toxic texts as in clean ones.
+TIMES_AS_FREQUENT = 10
 # Characters that a subsequence and a scored stretch span at most.
 SPAN = 6
 STRETCH = 10
@@ -122,19 +124,23 @@ def learn(toxic: list[str], clean: list[str], seed: int = 7) -> tuple[np.ndarray
     """Subsequence weights, and scale and offset that turn a text's highest decision into log odds.
 
     A toxic text's label doesn't say which stretch is the insult. A stretch counts as one
-    if its word opening recurs in toxic texts and never in clean ones.
+    if its word opening, or its whole short word, recurs in toxic texts and is rare in
+    clean ones: some of those quote an insult or have a wrong label.
     """
     rng = np.random.default_rng(seed)
     stretches = {label: [_stretches(text) for text in texts] for label, texts in ((1, toxic), (0, clean))}
 
     def openings(found: list[set[str]]) -> Counter:
-        return Counter(x for one in found for x in {s.split(" ")[0][:k] for s in one for k in (4, 5, 6, STRETCH)} if len(x) >= 4)
+        return Counter(x for one in found for x in {s.split(" ")[0][:k] for s in one for k in (4, 5, 6, STRETCH)} if len(x) >= 2)
+
+    def is_insult(stretch: str) -> bool:
+        return any(stretch.split(" ")[0][:k] in marked for k in (4, 5, 6, STRETCH))
 
     bad, good = openings(stretches[1]), openings(stretches[0])
     least = max(8, len(toxic) // 60)  # by chance alone, 8 of 8 would happen once in 256 times
-    marked = {x for x, n in bad.items() if n >= least and not good[x]}
-    insults = sorted({s for one in stretches[1] for s in one if any(s.split(" ")[0][:k] in marked for k in (4, 5, 6, STRETCH))})
-    common = sorted({s for one in stretches[0] for s in one})
+    marked = {x for x, n in bad.items() if n >= least and n * len(clean) > TIMES_AS_FREQUENT * good[x] * len(toxic)}
+    insults = sorted({s for one in stretches[1] for s in one if is_insult(s)})
+    common = sorted({s for one in stretches[0] for s in one if not is_insult(s)})
     if not insults or not common:
         return np.zeros(_LETTERS ** 3, dtype=np.float32), 0.0, float(np.log((len(toxic) + 0.5) / (len(clean) + 0.5)))
     pick = lambda items, n: [items[k] for k in rng.choice(len(items), min(n, len(items)), replace=False)]
@@ -159,7 +165,7 @@ def learn(toxic: list[str], clean: list[str], seed: int = 7) -> tuple[np.ndarray
             joined, starts = " ".join(text.lower().split()), np.flatnonzero(found > np.quantile(found, 0.99)) if len(found) else []
             words, at = joined.split(" "), np.cumsum([0] + [len(w) + 1 for w in joined.split(" ")])
             hard.update(joined[at[k]:at[k] + STRETCH] for k in starts if k < len(words))
-        negatives += pick(sorted(hard), 2000)
+        negatives += pick(sorted(s for s in hard if not is_insult(s)), 2000)
     highest = np.array([decisions(text, weights).max(initial=0.0) for text in toxic + clean])
     labels = np.array([1.0] * len(toxic) + [0.0] * len(clean))
     middle, spread = highest.mean(), highest.std() + 1e-9

@@ -211,6 +211,13 @@ def test_classifiers_tell_planted_texts(spark, odd):
     scored = toxicity.toxicity_scores(odd, model).collect()
     assert len(scored) == len(ODD_TEXTS) and all(0 <= r.score <= 1 for r in scored)
 
+    # A quotation and a wrong label among the clean texts, and a short insult.
+    short = lambda k: f"{prose(k, 20)} you zug {prose(k + 500, 20)}"
+    noisy = toxicity.learn([(insult, short)[k % 2](k) for k in range(240)], [prose(k + 1000, 40) for k in range(238)] + [insult(5000), short(5001)])
+    rate = lambda text: noisy[1] * toxicity.decisions(text, noisy[0]).max(initial=0.0) + noisy[2]
+    assert all(np.mean([rate(make(k)) > 0 for k in range(2000, 2040)]) > 0.9 for make in (insult, short))
+    assert np.mean([rate(prose(k, 40)) < 0 for k in range(3000, 3040)]) > 0.9
+
     junk = lambda k: " ".join(f"{w.upper()}!!" for w in prose(k, 8).split()) * 6
     network = quality.learn([prose(k, 60) for k in range(80)] + [junk(k) for k in range(80)], np.repeat([1.0, 0.0], 80), steps=150)
     rows = spark.createDataFrame([(1, prose(900, 60)), (0, junk(901))], "good int, text string")
