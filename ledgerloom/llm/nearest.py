@@ -24,7 +24,7 @@ SAMPLE = 6_000
 PARTS = 32
 # Share of the sampled nearest neighbours that the visited parts must hold.
 RECALL = 0.94
-# Rows of a part that one task compares at a time, and queries beside them.
+# Rows of a part that one task compares at a time, and as many queries beside them.
 BLOCK = 4_096
 GRAPH_LINKS = 10
 
@@ -96,6 +96,25 @@ def learn_partitions(vectors: np.ndarray, parts: int, recall: float = RECALL) ->
     return (weights, offset), next(v for v in range(1, parts + 1) if v == parts or (found < v).mean() >= recall)
 
 
+def in_blocks(rows: DataFrame, queries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both tables with ``block`` and ``query_block``: each row of a part meets each query of it in one pair of blocks.
+
+    Blocks hold about ``BLOCK`` rows and ``BLOCK`` queries at most, however large a part is.
+    """
+    def count(df: DataFrame) -> int:
+        return -(-(df.groupBy("part").count().agg(F.max("count")).first()[0] or 1) // BLOCK)
+
+    def own(blocks: int):
+        return F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")
+
+    def each(blocks: int):
+        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+
+    row_blocks, query_blocks = count(rows), count(queries)
+    return (rows.withColumn("block", own(row_blocks)).withColumn("query_block", each(query_blocks)),
+            queries.withColumn("query_block", own(query_blocks)).withColumn("block", each(row_blocks)))
+
+
 def nearest(df: DataFrame, queries: DataFrame, k: int = 20, vec_id: str = "vec_id", vector: str = "embedding",
             parts: int = PARTS, recall: float = RECALL, sample: int = SAMPLE) -> DataFrame:
     """(query_id, rank, vec_id, score): the ``k`` rows of ``df`` with the largest inner products found.
@@ -139,15 +158,11 @@ def nearest(df: DataFrame, queries: DataFrame, k: int = 20, vec_id: str = "vec_i
 
         return likely("v")
 
-    # Rows of one part spread over blocks of bounded size, however large the part is.
     same = Window.partitionBy("v").orderBy("id")
     fits = F.size("v") == length
     distinct = rows.where(fits).withColumn("place", F.row_number().over(same)).where(F.col("place") <= k + 1).drop("place")
     filed = cut_lineage(distinct.withColumn("part", router(1)[0]), spark, "nearest-rows")
-    largest = filed.groupBy("part").count().agg(F.max("count")).first()[0] or 1
-    blocks = -(-largest // BLOCK)
-    routed = asked.where(fits).withColumn("part", F.explode(router(visits))).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(int(blocks - 1)))))
-    placed = filed.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(int(blocks))).cast("int"))
+    placed, routed = in_blocks(filed, asked.where(fits).withColumn("part", F.explode(router(visits))))
 
     def compare(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         found = []
@@ -164,7 +179,7 @@ def nearest(df: DataFrame, queries: DataFrame, k: int = 20, vec_id: str = "vec_i
                 found.append(pd.DataFrame({"query_id": np.repeat(own, real.sum(1)), "vec_id": ids[best][real], "score": value[real]}))
         return pd.concat(found) if found else pd.DataFrame({"query_id": pd.Series(dtype="int64"), "vec_id": pd.Series(dtype="int64"), "score": pd.Series(dtype="float64")})
 
-    close = routed.groupBy("part", "block").cogroup(placed.groupBy("part", "block")).applyInPandas(compare, "query_id bigint, vec_id bigint, score double")
+    close = routed.groupBy("part", "block", "query_block").cogroup(placed.groupBy("part", "block", "query_block")).applyInPandas(compare, "query_id bigint, vec_id bigint, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = close.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")

@@ -149,6 +149,16 @@ def test_nearest_vectors_against_all_pairs(spark):
     assert nearest.nearest(df.limit(0), df, k=5).count() == 0
 
 
+def test_rows_and_queries_meet_once_in_small_blocks(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "BLOCK", 100)
+    table = spark.range(900).withColumn("part", (F.col("id") % 2).cast("int"))
+    rows, queries = nearest.in_blocks(table, table.where("id < 700"))
+    keys = ["part", "block", "query_block"]
+    assert all(df.groupBy(*keys).count().agg(F.max("count")).first()[0] < 150 for df in (rows, queries))
+    met = rows.withColumnRenamed("id", "row").join(queries, keys)
+    assert met.count() == met.select("row", "id").distinct().count() == 2 * 450 * 350
+
+
 def test_shards_are_exact_and_gapless(spark, odd):
     df = spark.range(1000).withColumn("slot", F.lit("clash")).repartition(7)
     rows = shards.shuffle_into_shards(df, shards=9, block_rows=40).collect()
