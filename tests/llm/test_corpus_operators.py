@@ -125,10 +125,21 @@ def test_leaks_are_found_with_other_values_too(spark, odd):
     rows = [(1, f"{prose(1, 50)} {item} {prose(2, 50)}"), (2, f"{prose(3, 20)} {changed}"), (3, item.replace("at 10 and runs", "at 77 and runs")), (4, prose(4, 200)), (5, None)]
     items = spark.createDataFrame([(7, item), (8, None), (9, "")], "item_id long, text string")
     got = {(r.doc_id, r.item_id): {(v.item, v.document) for v in r.changed} for r in benchmark_leaks.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), items).collect()}
-    assert got == {(1, 7): set(), (2, 7): {("10", "12"), ("35", "50")}}  # in 3, one value stands for two
+    assert got == {(1, 7): set(), (2, 7): {("10", "12"), ("35", "50")}, (3, 7): {("10", "77")}}  # 3 is a copy but for one number
     assert benchmark_leaks.find_leaks(odd, items).count() == 0
 
 
+def leaks(spark, texts: list[str], items: list[str]) -> set[tuple[int, int]]:
+    table = lambda values, key: spark.createDataFrame(list(enumerate(values)), f"{key} long, text string")
+    return {(r.doc_id, r.item_id) for r in benchmark_leaks.find_leaks(table(texts, "doc_id"), table(items, "item_id")).collect()}
+
+
+def test_a_recurring_phrase_is_no_leak(spark):
+    phrase = "we would like to thank you"
+    clean = " ".join(f"{prose(k, 30)} {phrase}" for k in range(8))
+    assert leaks(spark, [clean, f"{prose(20, 30)} {phrase} {prose(9, 10)}"], [f"{phrase} {prose(9, 10)}"]) == {(1, 0)}
+
+
 def test_nearest_vectors_against_all_pairs(spark):
     x = np.random.default_rng(0).normal(size=(900, 16))
     rows = [(k, [float(a) for a in v]) for k, v in enumerate(x)] + [(1000 + k, [float(a) for a in x[3]]) for k in range(40)]
