@@ -140,6 +140,13 @@ def test_a_recurring_phrase_is_no_leak(spark):
     assert leaks(spark, [clean, f"{prose(20, 30)} {phrase} {prose(9, 10)}"], [f"{phrase} {prose(9, 10)}"]) == {(1, 0)}
 
 
+def test_values_are_compared_where_their_window_is(spark):
+    item = "a farmer sells 12 eggs and 30 apples at the market then buys 12 new hens for the farm and feeds 30 of them each day"
+    changed = item.replace("12", "14").replace("30", "50")
+    unlike = item.replace("12", "14", 1).replace("12", "15").replace("30", "50", 1).replace("30", "60")
+    assert leaks(spark, [changed.replace("then buys", "then he buys"), unlike], [item]) == {(0, 0)}
+
+
 def test_nearest_vectors_against_all_pairs(spark):
     x = np.random.default_rng(0).normal(size=(900, 16))
     rows = [(k, [float(a) for a in v]) for k, v in enumerate(x)] + [(1000 + k, [float(a) for a in x[3]]) for k in range(40)]
