@@ -147,6 +147,12 @@ def test_values_are_compared_where_their_window_is(spark):
     assert leaks(spark, [changed.replace("then buys", "then he buys"), unlike], [item]) == {(0, 0)}
 
 
+def test_items_of_numbers_are_found_in_exact_copies(spark):
+    items = ["12 + 7 * 3 - 4 = ?", "What is 12 + 7?"]
+    texts = [f"{prose(1, 20)} {items[0]} {prose(2, 20)}", f"{prose(3, 20)} {items[1]} {prose(4, 20)}", "12 + 8 * 3 - 5 = ? What is 13 + 7?"]
+    assert leaks(spark, texts, items) == {(0, 0), (1, 1)}
+
+
 def test_nearest_vectors_against_all_pairs(spark):
     x = np.random.default_rng(0).normal(size=(900, 16))
     rows = [(k, [float(a) for a in v]) for k, v in enumerate(x)] + [(1000 + k, [float(a) for a in x[3]]) for k in range(40)]
