@@ -32,8 +32,10 @@ END_ID = 0
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _RUNS = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 # Runs that a worker remembers; characters encoded and bytes read at once.
-REMEMBERED_RUNS = 300_000
-CHARACTERS_AT_ONCE = 4_000_000
+_SIGNS = ".,;:!?"
+REMEMBERED_RUNS = 600_000
+WORDS_AT_ONCE = 5_000
+CHARACTERS_AT_ONCE = 2_000_000
 BYTES_AT_ONCE = 1 << 24
 
 _POLYNOMIAL = 0x82F63B78  # CRC-32C, reflected
@@ -139,22 +141,55 @@ class TextEncoder:
     """Encodes texts with a byte-level vocabulary of the ``tokenizers`` library; special tokens are ordinary text."""
 
     def __init__(self, vocabulary: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer, self.words = Tokenizer.from_str(vocabulary), Tokenizer.from_str(vocabulary)
+        self.tokenizer.encode_special_tokens = self.words.encode_special_tokens = True
+        # Words are one piece each, so they are cut at line breaks only, and come as the letters that stand for their bytes.
+        shown = [byte for byte in range(256) if 33 <= byte <= 126 or 161 <= byte != 173]
+        hidden = [byte for byte in range(256) if byte not in shown]
+        self.letters = {byte: chr(byte) for byte in shown} | {byte: chr(256 + k) for k, byte in enumerate(hidden)}
+        self.words.pre_tokenizer = pre_tokenizers.Split(self.letters[10], "isolated")
+        self.line_break = self.tokenizer.encode("\n", add_special_tokens=False).ids[0]
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known: dict[str, bytes] = {}
 
+    def _learn_words(self, words: list[str]) -> None:
+        """Remember the ids of words, encoded many at a time with line breaks between them."""
+        for low in range(0, len(words), WORDS_AT_ONCE):
+            part = words[low:low + WORDS_AT_ONCE]
+            lines = "\n".join(part).encode("utf-8", "replace").decode("latin-1").translate(self.letters)
+            ids = np.array(self.words.encode_batch_fast([lines], add_special_tokens=False)[0].ids, dtype=self.kind)
+            breaks, packed = (np.flatnonzero(ids == self.line_break) * self.kind.itemsize).tolist(), ids.tobytes()
+            starts = [0, *(end + self.kind.itemsize for end in breaks)]
+            self.known.update(zip(part, (packed[start:end] for start, end in zip(starts, [*breaks, len(packed)]))))
+
+    def learn(self, runs: set[str]) -> None:
+        """Put the packed ids of ``runs`` into ``known``."""
+        words, signed, others = set(), [], []
+        for run in runs:
+            word = run.rstrip(_SIGNS)  # signs after a word are a piece of their own
+            if not word.lstrip(" ").isalpha():
+                others.append(run)
+            elif word == run:
+                words.add(word)
+            else:
+                signed.append((run, word))
+        signs = {run[len(word):] for run, word in signed} - self.known.keys()
+        others += signs - set(others)
+        for run, made in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
+            self.known[run] = np.array(made.ids, dtype=self.kind).tobytes()
+        self._learn_words(list((words | {word for _, word in signed}) - self.known.keys()))
+        for run, word in signed:
+            self.known[run] = self.known[word] + self.known[run[len(word):]]
+
     def encode_all(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, packed."""
         cut = [_RUNS.findall(text) for text in texts]
         if len(self.known) > REMEMBERED_RUNS:
             self.known.clear()
-        new = list({run for runs in cut for run in runs} - self.known.keys())
-        for run, made in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[run] = np.array(made.ids, dtype=self.kind).tobytes()
+        self.learn(set().union(*cut) - self.known.keys())
         return [b"".join(map(self.known.__getitem__, runs)) for runs in cut]
 
 
