@@ -9,6 +9,7 @@ once and reused by every lookup.
 from __future__ import annotations
 
 import re
+import uuid
 from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -209,12 +210,19 @@ def run_investor_exposure_by_entity(spark: SparkSession, tables_dir: str) -> Dat
 
 
 def publish_deal_overview(spark: SparkSession, deals: DataFrame, database: str, folder: str) -> DataFrame:
-    """Refresh the external table ``deal_overview`` in full, by the statements in ``publish_deal_overview.sql``."""
+    """Refresh the external table ``deal_overview`` in full, by the statements in ``publish_deal_overview.sql``.
+
+    The new rows are written to a folder of their own before the table is pointed to it, so
+    the old ones can be read until then, and also after a run that failed.
+    """
     if not re.fullmatch(r"\w+", database):
         raise ValueError("a database name has only letters, digits and underscores")
     text = resources.files(__package__).joinpath("publish_deal_overview.sql").read_text(encoding="utf-8")
+    names = {"database": database, "folder": folder, "version": f"{folder}/deal_overview/{uuid.uuid4().hex}"}
     for statement in filter(None, map(str.strip, re.split(r";\s*(?:\n|$)", text))):
-        spark.sql(statement.replace("{database}", database).replace("{folder}", folder.replace("'", "\\'")), deals=deals)
+        for name, value in names.items():
+            statement = statement.replace(f"{{{name}}}", value.replace("'", "\\'"))
+        spark.sql(statement, deals=deals)
     return spark.table(f"{database}.deal_overview")
 
 

@@ -12,6 +12,7 @@ import tempfile
 import uuid
 import zipfile
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 # Broadcast threshold and timeout used by the deal datamart job (50 MiB, 600 s).
@@ -78,6 +79,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def read_if_stored(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """A Parquet table that earlier runs may have written; None if there is none yet. Any other error stays one."""
+    try:
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
+
+
 def cut_lineage(df: DataFrame, spark: SparkSession, job: str) -> DataFrame:
     """Materialise ``df`` as Parquet in the shared folder and read it back.
 

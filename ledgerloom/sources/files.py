@@ -103,32 +103,24 @@ def read_part_files(spark: SparkSession, prefix: str, schema: StructType, fmt: s
 
 
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+# Quotes are doubled and texts go on over line breaks, as other tools write and read them.
+CSV_OPTIONS = {"header": "true", "escape": '"', "timestampFormat": CSV_TIMESTAMP_FORMAT, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# An empty text in quotes is read as such, and NULL where nothing stands.
+CSV_READ_OPTIONS = CSV_OPTIONS | {"multiLine": "true", "nullValue": "\u0000"}
 
 
 def write_csv(df: DataFrame, path: str, n_files: int | None = None, sep: str = ",") -> None:
-    """CSV with a header; blanks kept; timestamps with microseconds and offset."""
+    """CSV with a header; blanks kept; timestamps with microseconds and offset.
+
+    A text may hold line breaks, so readers cannot split a file: write large tables to many.
+    """
     out = df.coalesce(n_files) if n_files else df
-    (
-        out.write.mode("overwrite")
-        .option("header", "true")
-        .option("sep", sep)
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
-        .csv(path)
-    )
+    out.write.mode("overwrite").options(**CSV_OPTIONS, sep=sep).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType, sep: str = ",") -> DataFrame:
-    return (
-        spark.read.option("header", "true")
-        .option("sep", sep)
-        .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .schema(schema)
-        .csv(path)
-    )
+    """What ``write_csv`` or another tool wrote, line breaks and quotes within texts included."""
+    return spark.read.options(**CSV_READ_OPTIONS, sep=sep).schema(schema).csv(path)
 
 
 def consolidate_parts(spark: SparkSession, prefix: str, schema: StructType, dst: str) -> DataFrame:
@@ -137,14 +129,6 @@ def consolidate_parts(spark: SparkSession, prefix: str, schema: StructType, dst:
     One file means one writing task: the consolidated report is the feature,
     so it is meant for report-sized slices, not whole tables.
     """
-    parts = read_part_files(
-        spark, prefix, schema, header="true", timestampFormat=CSV_TIMESTAMP_FORMAT,
-        ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false",
-    )
+    parts = read_part_files(spark, prefix, schema, **CSV_READ_OPTIONS)
     write_csv(parts, dst, n_files=1)
     return read_csv(spark, dst, schema)
-
-
-def write_table(df: DataFrame, name: str, path: str) -> None:
-    """Full refresh of an external catalog table stored at ``path``."""
-    df.write.option("path", path).mode("overwrite").saveAsTable(name)

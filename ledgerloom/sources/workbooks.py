@@ -43,6 +43,15 @@ _LINK_NS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 _PACKAGE_NS = "http://schemas.openxmlformats.org/package/2006"
 
 
+# Characters that XML cannot hold are written as _xHHHH_, and so is the start of a text that looks like one.
+_UNWRITABLE = re.compile("[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]|_(?=x[0-9A-Fa-f]{4}_)")
+_CODED = re.compile("_x([0-9A-Fa-f]{4})_")
+
+
+def _coded(text: str) -> str:
+    return _UNWRITABLE.sub(lambda found: f"_x{ord(found[0]):04X}_", text)
+
+
 def _column_letters(index: int) -> str:
     """1-based column number to spreadsheet letters (1 -> A, 27 -> AA)."""
     letters = ""
@@ -68,7 +77,7 @@ def _cell_xml(ref: str, value) -> str:
         return f'<c r="{ref}"><v>{value}</v></c>'
     if isinstance(value, (dt.datetime, dt.date)):
         value = value.isoformat()
-    return f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{escape(str(value), {chr(13): "&#13;"})}</t></is></c>'
+    return f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{escape(_coded(str(value)), {chr(13): "&#13;"})}</t></is></c>'
 
 
 def _relations(links: Iterable[tuple[str, str]]) -> str:
@@ -121,7 +130,7 @@ def _safe_name(section: object) -> str:
 def _sheet_name(section: object, number: int) -> str:
     """At most 31 characters without those that sheet names can't have; the manifest has the full name."""
     end = f" ({number})" if number > 1 else ""
-    return (re.sub(r"[\[\]:*?/\\]", "_", str(section))[:31 - len(end)] or "_") + end
+    return (re.sub(r"[\[\]:*?/\\\x00-\x1f]", "_", str(section))[:31 - len(end)] or "_") + end
 
 
 def write_workbooks(df: DataFrame, folder: str, file_by: str, max_rows: int = SHEET_MAX_ROWS - 1) -> DataFrame:
@@ -173,7 +182,7 @@ def _sheet_cells(content: bytes, wanted: str | None, cells: str | None) -> Itera
     """(sheet, row, column, value) of each cell, sheet by sheet in the workbook's order."""
     left, top, right, bottom = _cell_range(cells)
     name = lambda tag: f"{{{_MAIN_NS}}}{tag}"
-    joined = lambda node: "".join(t.text or "" for t in node.iter(name("t")))
+    joined = lambda node: _CODED.sub(lambda found: chr(int(found[1], 16)), "".join(t.text or "" for t in node.iter(name("t"))))
     with zipfile.ZipFile(io.BytesIO(content)) as book:
         shared = []
         if "xl/sharedStrings.xml" in book.namelist():

@@ -13,7 +13,6 @@ then stop, which suits a scheduled job and keeps the same checkpoint.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -25,18 +24,10 @@ from ledgerloom.plans.partner_reports import (
     SAMPLE_KEY_HEX,
     Partner,
     disbursement_rows,
-    loan_identifiers,
     partner_filter,
     repayment_rows,
 )
-from ledgerloom.session import run_dir
-
-
-def stored_identifiers(spark: SparkSession, requests: DataFrame, identifiers: DataFrame) -> DataFrame:
-    """The identifier pivot, written once per run to the shared folder and read back."""
-    path = run_dir(spark, "identifier_pivot")
-    loan_identifiers(requests, identifiers).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+from ledgerloom.session import read_if_stored, run_dir
 
 
 def read_feed_stream(spark: SparkSession, landing: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
@@ -61,24 +52,26 @@ def _run_available(df: DataFrame, sink: str, checkpoint: str, mode: str = "appen
         raise query.exception()
 
 
-def disbursement_stream(spark: SparkSession, landing: str, schema: StructType, requests: DataFrame,
-                        identifiers: DataFrame, sink: str, checkpoint: str, partner: Partner = DEFAULT_PARTNER,
+def disbursement_stream(spark: SparkSession, landing: str, schema: StructType, identifiers: DataFrame,
+                        sink: str, checkpoint: str, partner: Partner = DEFAULT_PARTNER,
                         key_hex: str = SAMPLE_KEY_HEX, files_per_batch: int | None = None) -> None:
-    """Append decrypted, enriched disbursements of one partner as they land (stream-static join)."""
+    """Append decrypted, enriched disbursements of one partner as they land.
+
+    ``identifiers`` has the numbers of each loan, as ``read_identifiers`` gives them; a row
+    gets those known when it lands.
+    """
     feed = read_feed_stream(spark, landing, schema, files_per_batch)
     picked = feed.where(partner_filter(partner) & F.col("status").isin(*REPORTED_STATUSES))
-    pivot = stored_identifiers(spark, requests, identifiers)
-    _run_available(disbursement_rows(picked, requests, identifiers, key_hex, pivot), sink, checkpoint)
+    _run_available(disbursement_rows(picked, None, None, key_hex, identifiers), sink, checkpoint)
 
 
-def repayment_stream(spark: SparkSession, landing: str, schema: StructType, requests: DataFrame,
-                     identifiers: DataFrame, sink: str, checkpoint: str, partner: Partner = DEFAULT_PARTNER,
+def repayment_stream(spark: SparkSession, landing: str, schema: StructType, identifiers: DataFrame,
+                     sink: str, checkpoint: str, partner: Partner = DEFAULT_PARTNER,
                      key_hex: str = SAMPLE_KEY_HEX, files_per_batch: int | None = None) -> None:
-    """Append decrypted, enriched repayments of one partner as they land; duplicates kept."""
+    """Append decrypted, enriched repayments of one partner as they land, in the same way; duplicates are kept."""
     feed = read_feed_stream(spark, landing, schema, files_per_batch)
     picked = feed.where(partner_filter(partner))
-    pivot = stored_identifiers(spark, requests, identifiers)
-    _run_available(repayment_rows(picked, requests, identifiers, key_hex, pivot), sink, checkpoint)
+    _run_available(repayment_rows(picked, None, None, key_hex, identifiers), sink, checkpoint)
 
 
 def daily_totals_stream(spark: SparkSession, landing: str, schema: StructType, sink: str, checkpoint: str,
@@ -115,18 +108,16 @@ def daily_totals_stream(spark: SparkSession, landing: str, schema: StructType, s
 
 def merge_day_totals(spark: SparkSession, changed: DataFrame, sink: str) -> None:
     """Merge changed (investor, day) totals into a sink partitioned by day."""
+    changed = _stage(spark, changed)  # what streams hand over is worked out anew at each use
     days = [r["day"] for r in changed.select("day").distinct().collect()]
     if not days:
         return
     columns = ["investor_id", "day", "loans", "total_amount"]
-    try:
-        existing = spark.read.parquet(sink).where(F.col("day").isin(*days)).select(*columns)
-    except AnalysisException:
-        existing = None
+    existing = read_if_stored(spark, sink)
     if existing is None:
         merged = changed.select(*columns)
     else:
-        kept = existing.join(changed.select("investor_id", "day"), ["investor_id", "day"], "left_anti")
+        kept = existing.where(F.col("day").isin(*days)).select(*columns).join(changed.select("investor_id", "day"), ["investor_id", "day"], "left_anti")
         merged = kept.unionByName(changed.select(*columns))
     # The kept rows are read from the partitions about to be replaced: stage them first.
     staged = _stage(spark, merged)

@@ -44,7 +44,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 6)
+        return v
     if isinstance(v, decimal.Decimal):
         return ("decimal", str(v.normalize()) if v != 0 else "0")
     if isinstance(v, dt.datetime):
@@ -63,7 +63,9 @@ def _norm(v):
 
 
 def _key(row):
-    return json.dumps(row, default=str, sort_keys=True)
+    """Rows go by their exact values first; floats, which may differ in the last digits, come after those."""
+    exact = [v for v in row if not isinstance(v, float)]
+    return json.dumps(exact, default=str, sort_keys=True), [v for v in row if isinstance(v, float)]
 
 
 def assert_same_rows(spark_df, tables_dir: str, sql: str, rel_tol: float = 1e-9) -> int:
