@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.common import rows_among
 from ledgerloom.session import cut_lineage, read_table
 
 WINDOW_WORDS = 6
@@ -112,7 +113,7 @@ def find_leaks(df: DataFrame, items: DataFrame, doc_id: str = "doc_id", item_id:
         F.collect_set(F.struct("coverage", "size", "hits")).alias("found")), spark, "item-hits")
 
     # Of the places of an item's window, the one that fits the others best counts.
-    both = source.join(found, "doc_id").select("doc_id", "item_id", "found", words_of("text").alias("words")).join(asked, "item_id")
+    both = rows_among(source, found, "doc_id").join(found, "doc_id").select("doc_id", "item_id", "found", words_of("text").alias("words")).join(asked, "item_id")
     both = both.select("doc_id", "item_id", "words", "item_words", "item_template", F.inline("found"))
     shifts = F.array_sort(F.transform("hits", lambda h: h.place - h.item_place))
     both = both.withColumn("middle", F.get(shifts, F.floor(F.size("hits") / 2).cast("int")))

@@ -43,6 +43,24 @@ def per_row(func: Callable[[str], tuple], fields: list[tuple[str, pa.DataType]],
     return batches
 
 
+# Bits of the set that rows_among() sends to all tasks: 512 KB, whatever the tables hold.
+AMONG_BITS = 1 << 22
+
+
+def rows_among(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """Rows of ``df`` whose ``key`` is probably among those of ``keys``, without moving any row.
+
+    Every key has a bit in a set of fixed size, so all rows with such a key are kept, and a
+    few others. Use it before a join that only few rows survive; the join still decides.
+    """
+    place = F.pmod(F.xxhash64(key), F.lit(AMONG_BITS))
+    sets = keys.select(place.alias("_place")).groupBy(F.bitmap_bucket_number("_place").alias("_bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("_place")).alias("_bits"))
+    bit = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring(F.col("_bits"), (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    there = df.join(F.broadcast(sets), F.bitmap_bucket_number(place) == F.col("_bucket"))
+    return there.where(F.floor(byte / F.pow(F.lit(2), bit % 8)) % 2 == 1).drop("_bucket", "_bits")
+
+
 def connected_components(links: DataFrame, spark: SparkSession, job: str) -> DataFrame:
     """(node, component): the smallest node reachable over ``links`` (a, b).
 
