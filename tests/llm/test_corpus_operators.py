@@ -112,6 +112,24 @@ def test_passages_go_in_any_order_and_each_time(spark):
     assert got[2].text == "\n".join(prose(k, 20) for k in (83, 84, 85, 86)) and got[2].deleted_words == 140
 
 
+def test_only_runs_of_one_earlier_document_go(spark):
+    """Two phrases of two documents side by side are no copy; a plain search of each later document's runs agrees."""
+    draw, words = random.Random(9), lambda seed, n: prose(seed, n).replace(".", "").split()
+    rows = []
+    for k in range(60):
+        one, two, whole = words(9000 + 3 * k, 18), words(9001 + 3 * k, 18), words(9002 + 3 * k, draw.randint(30, 60))
+        rows += [(4 * k, [*words(4 * k, 40), *one, *whole]), (4 * k + 1, [*two, *words(4 * k + 1, 40)]),
+                 (4 * k + 2, [*words(4 * k + 2, 25), *one, *two, *words(4 * k + 3, 25)]), (4 * k + 3, [*words(7000 + k, 12), *whole, *words(8000 + k, 12)])]
+    df = spark.createDataFrame([(k, " ".join(text), "x") for k, text in rows], "doc_id long, text string, _id string")
+    got = {r.doc_id: r.text.split() for r in repeated_blocks.remove_repeated_blocks(df).collect()}
+    known: set[tuple[str, ...]] = set()
+    for k, text in rows:
+        runs = [tuple(text[i:i + 30]) for i in range(len(text) - 29)]
+        gone = {i + j for i, run in enumerate(runs) if run in known for j in range(30)}
+        assert got[k] == [word for i, word in enumerate(text) if i not in gone], k
+        known |= set(runs)
+
+
 def test_common_blocks_share_an_anchor():
     for seed in range(200):
         block = prose(seed, 30)
