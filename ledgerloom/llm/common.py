@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.session import cut_lineage
@@ -47,6 +47,18 @@ def per_row(func: Callable[[str], tuple], fields: list[tuple[str, pa.DataType]],
 AMONG_BITS = 1 << 22
 
 
+def _bit_sets(keys: DataFrame, key: str, bits: int) -> DataFrame:
+    place = F.pmod(F.xxhash64(key), F.lit(bits))
+    return keys.select(place.alias("_place")).groupBy(F.bitmap_bucket_number("_place").alias("_among_bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("_place")).alias("_among_bits"))
+
+
+def _bit_is_set(place: Column) -> Column:
+    bit = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring(F.col("_among_bits"), (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    return F.floor(byte / F.pow(F.lit(2), bit % 8)) % 2 == 1
+
+
 def rows_among(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """Rows of ``df`` whose ``key`` is probably among those of ``keys``, without moving any row.
 
@@ -54,11 +66,20 @@ def rows_among(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     few others. Use it before a join that only few rows survive; the join still decides.
     """
     place = F.pmod(F.xxhash64(key), F.lit(AMONG_BITS))
-    sets = keys.select(place.alias("_place")).groupBy(F.bitmap_bucket_number("_place").alias("_bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("_place")).alias("_bits"))
-    bit = F.bitmap_bit_position(place)
-    byte = F.conv(F.hex(F.substring(F.col("_bits"), (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
-    there = df.join(F.broadcast(sets), F.bitmap_bucket_number(place) == F.col("_bucket"))
-    return there.where(F.floor(byte / F.pow(F.lit(2), bit % 8)) % 2 == 1).drop("_bucket", "_bits")
+    there = df.join(F.broadcast(_bit_sets(keys, key, AMONG_BITS)), F.bitmap_bucket_number(place) == F.col("_among_bucket"))
+    return there.where(_bit_is_set(place)).drop("_among_bucket", "_among_bits")
+
+
+def split_by_keys(df: DataFrame, own_key: Column, keys: DataFrame, key: str, bits: int) -> tuple[DataFrame, DataFrame]:
+    """``df`` in two: rows whose ``own_key`` is probably among ``keys``, and rows whose key surely isn't.
+
+    No row moves. ``bits / 8`` bytes at most go to each task; with more keys than bits,
+    nearly all rows land in the first part, which the join that follows sorts out.
+    """
+    place = F.pmod(F.xxhash64(own_key), F.lit(bits))
+    there = df.join(F.broadcast(_bit_sets(keys, key, bits)), F.bitmap_bucket_number(place) == F.col("_among_bucket"), "left")
+    among = F.coalesce(_bit_is_set(place), F.lit(False))
+    return tuple(there.where(part).drop("_among_bucket", "_among_bits") for part in (among, ~among))
 
 
 def connected_components(links: DataFrame, spark: SparkSession, job: str) -> DataFrame:
