@@ -116,6 +116,7 @@ _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
+_BYTE_AS_LOWER = _BYTE[_LOWER]
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _powers: dict[str, np.ndarray] = {}
@@ -147,9 +148,9 @@ def word_hashes(text: str) -> np.ndarray:
     raw = np.frombuffer(text.encode("utf-8", "surrogatepass"), dtype=np.uint8)
     if not len(raw):
         return np.empty(0, dtype=np.uint64)
-    edge = np.diff(np.concatenate(([True], _SPACE[raw], [True])).astype(np.int8))
-    starts, ends = np.flatnonzero(edge == -1), np.flatnonzero(edge == 1)
-    rolled = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_BYTE[_LOWER[raw]] * _power(_BASE, len(raw))[:len(raw)], dtype=np.uint64)))
+    edges = np.flatnonzero(np.diff(np.concatenate(([True], _SPACE[raw], [True]))))
+    starts, ends = edges[::2], edges[1::2]
+    rolled = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_BYTE_AS_LOWER[raw] * _power(_BASE, len(raw))[:len(raw)], dtype=np.uint64)))
     return mix((rolled[ends] - rolled[starts]) * _power(_INVERSE, len(raw))[starts])
 
 
