@@ -16,6 +16,7 @@ from collections import Counter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerloom.llm.common import per_row, text_or_empty
 from ledgerloom.session import read_table, ship_package
@@ -28,17 +29,19 @@ LARGEST = 8.0
 
 _PART = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea|select)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][\w:-]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)(?:>|\Z)|<[!?][^>]*(?:>|\Z)", re.S | re.I)
+    r"|<(/?)([a-zA-Z][\w:-]*)((?:=\s*(?:\"[^\"]*\"|'[^']*')|[^>])*)(?:>|\Z)|<[!?][^>]*(?:>|\Z)", re.S | re.I)
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 # Elements that don't end a word.
 _INLINE = set("a abbr b bdi bdo cite code data del dfn em font i ins kbd mark q s samp small span strong sub sup time tt u var wbr".split())
 _EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
 _ARTICLE = {"article", "main"}
 # Elements and words in class names that mean clutter wherever a page has them.
-_CLUTTER_TAGS = set("nav header footer aside form button title head dialog menu iframe figcaption".split())
+_CLUTTER_TAGS = set("nav header footer aside form button title head dialog menu iframe".split())
 _CLUTTER_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disclaimer|footer|header|menu|nav|navbar|"
     r"navigation|newsletter|notices?|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?:$|[\s_-])", re.I)
+# Class names of an article's own heading, which are no page headers.
+_ARTICLE_HEADER = re.compile(r"\b(?:entry|post|article|story)[_-]+header\b", re.I)
 # A tag of these kinds ends every open paragraph-like element.
 _CLOSES_PARAGRAPH = set("p div ul ol li table section article main aside nav footer header form h1 h2 h3 h4 h5 h6 blockquote pre".split())
 
@@ -76,7 +79,7 @@ def page_parts(page: str) -> list[tuple[str, str, bool, int, str]]:
                 k = next((k for k in range(len(open_elements) - 1, 0, -1) if open_elements[k][0] not in _INLINE), 0)
                 if open_elements[k][0] == "p":
                     del open_elements[k:]
-            clutter = open_elements[-1][2] or name in _CLUTTER_TAGS or bool(named and _CLUTTER_NAMES.search(named))
+            clutter = open_elements[-1][2] or name in _CLUTTER_TAGS or bool(named and _CLUTTER_NAMES.search(_ARTICLE_HEADER.sub(" ", named)))
             if name not in _EMPTY:
                 if name in _INLINE and not named:
                     open_elements.append((name, open_elements[-1][1], clutter))
@@ -161,6 +164,6 @@ def main_texts(df: DataFrame, weights: dict[str, dict[str, float]], page: str =
 def run_page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every page, with weights learned from a bounded sample of labelled pages."""
     pages = read_table(spark, tables_dir, "pages")
-    labelled = pages.where("html like '%</article>%' or html like '%</main>%'").select("html").limit(LABELLED_PAGES)
+    labelled = pages.where("html like '%</article>%' or html like '%</main>%'").orderBy(F.xxhash64("page_id", "url"), "page_id").limit(LABELLED_PAGES).select("html")
     weights = learn_weights([row.html for row in labelled.toLocalIterator()])
     return main_texts(pages.select("page_id", "url", "html"), weights)

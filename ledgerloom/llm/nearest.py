@@ -29,6 +29,21 @@ BLOCK = 4_096
 GRAPH_LINKS = 10
 
 
+def filed_as(vectors: np.ndarray, longest: float) -> np.ndarray:
+    """Stored vectors on the unit sphere, by one more coordinate: the larger a query's inner product, the smaller its angle.
+
+    ``longest`` is the length that needs no filling up; longer vectors are cut to it.
+    """
+    lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
+    scale = np.maximum(lengths, longest)
+    return np.column_stack((vectors / scale, np.sqrt(np.maximum(0.0, 1.0 - (lengths / scale) ** 2))))
+
+
+def asked_as(vectors: np.ndarray) -> np.ndarray:
+    """Queries on the same sphere: their own length changes no order."""
+    return np.column_stack((vectors / np.linalg.norm(vectors, axis=1, keepdims=True), np.zeros(len(vectors))))
+
+
 def neighbour_graph(vectors: np.ndarray, links: int = GRAPH_LINKS) -> np.ndarray:
     """The rows with the largest inner products for each row, itself excluded."""
     out = []
@@ -69,30 +84,32 @@ def balanced_partition(vectors: np.ndarray, graph: np.ndarray, parts: int, seed:
 
 
 def learn_router(vectors: np.ndarray, wanted: np.ndarray, steps: int = 300) -> tuple[np.ndarray, np.ndarray]:
-    """Softmax classifier from a vector to its share in each part (the columns of ``wanted``)."""
+    """Softmax classifier from a vector to its share in each part (the columns of ``wanted``); a row's sum is its weight."""
+    weight = wanted.sum(1, keepdims=True)
     x, y, parts = np.column_stack((vectors, np.ones(len(vectors)))), wanted, wanted.shape[1]
     weights, speed, square = np.zeros((x.shape[1], parts)), 0.0, 0.0
     for step in range(1, steps + 1):
         raw = x @ weights
         p = np.exp(raw - raw.max(1, keepdims=True))
-        slope = x.T @ (p / p.sum(1, keepdims=True) - y) / len(x) + 1e-5 * weights
+        slope = x.T @ (p / p.sum(1, keepdims=True) * weight - y) / len(x) + 1e-5 * weights
         speed, square = 0.9 * speed + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         weights = weights - 0.1 * (speed / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-9)
     return weights[:-1], weights[-1]
 
 
 def learn_partitions(vectors: np.ndarray, parts: int, recall: float = RECALL) -> tuple[tuple[np.ndarray, np.ndarray], int]:
-    """The router for vectors of length one, and how many parts a query must visit."""
+    """The router, and how many parts a query must visit to find that share of the largest inner products."""
     if parts == 1:
-        return (np.zeros((vectors.shape[1], 1)), np.zeros(1)), 1
+        return (np.zeros((vectors.shape[1] + 1, 1)), np.zeros(1)), 1
+    stored, asked = filed_as(vectors, np.linalg.norm(vectors, axis=1).max()), asked_as(vectors)
     graph = neighbour_graph(vectors)
-    member = np.eye(parts)[balanced_partition(vectors, graph, parts)]
-    wanted = 0.3 * member + 0.7 * member[graph].mean(1)
+    member = np.eye(parts)[balanced_partition(stored, graph, parts)]
     unseen = len(vectors) // 6
-    weights, offset = learn_router(vectors[unseen:], wanted[unseen:])
-    order = np.argsort(-(vectors @ weights + offset), axis=1, kind="stable")
-    turn = np.argsort(order[:unseen], axis=1)  # when a query visits each part
-    found = np.take_along_axis(turn, order[graph[:unseen], 0], 1)
+    # A row should go where it is a member, a query where its neighbours are.
+    weights, offset = learn_router(np.concatenate((stored[unseen:], asked[unseen:])), np.concatenate((0.6 * member[unseen:], 1.4 * member[graph[unseen:]].mean(1))))
+    turn = np.argsort(np.argsort(-(asked[:unseen] @ weights + offset), axis=1, kind="stable"), axis=1)  # when a query visits each part
+    home = np.argmax(stored @ weights + offset, axis=1)
+    found = np.take_along_axis(turn, home[graph[:unseen]], 1)
     return (weights, offset), next(v for v in range(1, parts + 1) if v == parts or (found < v).mean() >= recall)
 
 
@@ -122,7 +139,8 @@ def nearest(df: DataFrame, queries: DataFrame, k: int = 20, vec_id: str = "vec_i
     ``queries`` has the same two columns; a row never finds itself. Ties go to the
     smaller id. Vectors that are NULL, all zero, hold a NULL or non-finite number, or are
     not as long as most sampled ones take no part. Equal vectors are compared once: of a
-    group only the k + 1 smallest ids can be among the nearest.
+    group only the k + 1 smallest ids can be among the nearest. A row that occurs several
+    times with the same id and vector counts once.
     """
     spark = df.sparkSession
     ship_package(spark)
@@ -138,12 +156,12 @@ def nearest(df: DataFrame, queries: DataFrame, k: int = 20, vec_id: str = "vec_i
         return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
     length = int(np.median([len(v) for v in drawn]))
     vectors = np.array([v for v in drawn if len(v) == length])
-    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    parts = max(1, min(parts, len(unit) // 50))
-    router_model, visits = learn_partitions(unit, parts, recall)
+    longest = float(np.linalg.norm(vectors, axis=1).max())
+    parts = max(1, min(parts, len(vectors) // 50))
+    router_model, visits = learn_partitions(vectors, parts, recall)
     model = spark.sparkContext.broadcast(router_model)  # of fixed size
 
-    def router(count: int):
+    def router(count: int, stored: bool):
         @F.pandas_udf("array<int>")
         def likely(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
 
@@ -153,16 +171,17 @@ def nearest(df: DataFrame, queries: DataFrame, k: int = 20, vec_id: str = "vec_i
                     yield pd.Series([], dtype=object)
                     continue
                 x = np.stack(values.to_numpy())
-                raw = x / np.linalg.norm(x, axis=1, keepdims=True) @ weights + offset
+                raw = (filed_as(x, longest) if stored else asked_as(x)) @ weights + offset
                 yield pd.Series(list(np.argsort(-raw, axis=1, kind="stable")[:, :count].astype(np.int32)))
 
         return likely("v")
 
     same = Window.partitionBy("v").orderBy("id")
     fits = F.size("v") == length
-    distinct = rows.where(fits).withColumn("place", F.row_number().over(same)).where(F.col("place") <= k + 1).drop("place")
-    filed = cut_lineage(distinct.withColumn("part", router(1)[0]), spark, "nearest-rows")
-    placed, routed = in_blocks(filed, asked.where(fits).withColumn("part", F.explode(router(visits))))
+    first_ids = rows.where(fits).withColumn("place", F.dense_rank().over(same)).where(F.col("place") <= k + 1)
+    distinct = first_ids.withColumn("before", F.lag("id").over(same)).where("before is null or before <> id").drop("place", "before")
+    filed = cut_lineage(distinct.withColumn("part", router(1, True)[0]), spark, "nearest-rows")
+    placed, routed = in_blocks(filed, asked.where(fits).distinct().withColumn("part", F.explode(router(visits, False))))
 
     def compare(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         found = []

@@ -5,6 +5,7 @@ All texts, vectors and web records here are made up for the tests.
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import os
 import random
@@ -191,6 +192,21 @@ def test_nearest_vectors_against_all_pairs(spark):
     assert nearest.nearest(df.limit(0), df, k=5).count() == 0
 
 
+def test_nearest_vectors_of_varied_length_and_repeated_rows(spark):
+    draw = np.random.default_rng(4)
+    centres = draw.normal(size=(40, 16))
+    x = (centres[draw.integers(0, 40, 3000)] + 0.3 * draw.normal(size=(3000, 16))) * draw.lognormal(0, 0.5, size=(3000, 1))
+    df = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(x)] + [(k, x[k].tolist()) for k in range(0, 3000, 30)], "vec_id long, embedding array<double>")
+    found: dict[int, list[int]] = {}
+    for row in nearest.nearest(df, df.where("vec_id % 20 = 0"), k=10).orderBy("query_id", "rank").collect():
+        found.setdefault(row.query_id, []).append(row.vec_id)
+    score = x[::20] @ x.T
+    score[np.arange(150), np.arange(150) * 20] = -np.inf
+    best = np.argsort(-score, axis=1)[:, :10]
+    assert len(found) == 150 and all(len(ids) == len(set(ids)) == 10 for ids in found.values())
+    assert np.mean([len(set(best[k]) & set(found[20 * k])) / 10 for k in range(150)]) >= 0.9
+
+
 def test_rows_and_queries_meet_once_in_small_blocks(spark, monkeypatch):
     monkeypatch.setattr(nearest, "BLOCK", 100)
     table = spark.range(900).withColumn("part", (F.col("id") % 2).cast("int"))
@@ -236,6 +252,33 @@ def test_lists_stay_in_an_article_though_labelled_pages_have_them_in_menus_only(
     assert main_text.extract(page.format(prose(90, 30), listed, prose(91, 30)), weights) == " ".join(["Head", prose(90, 30), *items, prose(91, 30)])
 
 
+def test_captions_headings_and_stray_quotes():
+    page = ('<nav><a href="/">Home</a></nav><article><div class="entry-header"><h1>Title</h1></div><p>{} <a href="x"">link</a> on</p>'
+            '<figure><img alt="a > b"><figcaption>Caption</figcaption></figure><p>{}</p></article><div class="site-header">Menu</div>')
+    weights = main_text.learn_weights([page.format(prose(k, 40), prose(k + 50, 40)) for k in range(20)])
+    assert main_text.extract(page.format(prose(90, 30), prose(91, 30)), weights) == f"Title {prose(90, 30)} link on Caption {prose(91, 30)}"
+
+
+def test_archives_of_all_versions_and_codings(spark, tmp_path):
+    """Made-up responses: quoted records, chunked and compressed bodies, a record that was cut off."""
+    def response(key: str, version: str, headers: str, body: bytes, more: int = 0) -> bytes:
+        block = f"HTTP/1.1 200 OK\r\nContent-Type: text/plain\r\n{headers}\r\n".encode() + body
+        return (f"WARC/{version}\r\nWARC-Type: response\r\nWARC-Record-ID: <{key}>\r\nContent-Length: {len(block) + more}\r\n\r\n").encode() + block + b"\r\n\r\n"
+
+    quoted = b"See:\r\n\r\nWARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: <no>\r\n\r\nHTTP/1.1 200 OK\r\n\r\nquoted\r\n\r\nWARC/1.1\r\nend"
+    packed = gzip.compress("zipped é".encode())
+    chunked = b"%x\r\n%s\r\n%x;x=1\r\n%s\r\n0\r\n\r\n" % (9, packed[:9], len(packed) - 9, packed[9:])
+    records = [response("a", "1.1", "", b"plain"), response("b", "1.0", "", quoted), response("c", "1.1", "Content-Encoding: gzip\r\n", packed),
+               response("d", "1.1", "Content-Encoding: gzip\r\nTransfer-Encoding: chunked\r\n", chunked), response("e", "1.0", "", b"cut off", more=90),
+               response("f", "1.1", "Content-Encoding: gzip\r\nTransfer-Encoding: chunked\r\n", b"stored decoded"), response("g", "1.0", "", quoted)]
+    (tmp_path / "plain.warc").write_bytes(b"".join(records))
+    (tmp_path / "packed.warc.gz").write_bytes(b"".join(gzip.compress(record) for record in records))
+    made = archive_derivatives.build_derivatives(archive_derivatives.read_records(spark, str(tmp_path)))
+    texts = sorted((r.refers_to, r.block) for r in made.where("type = 'conversion'").collect())
+    want = {"<a>": "plain", "<b>": quoted.decode(), "<c>": "zipped é", "<d>": "zipped é", "<e>": "cut off", "<f>": "stored decoded", "<g>": quoted.decode()}
+    assert texts == sorted(2 * list(want.items())) and made.count() == 28
+
+
 def test_archive_derivatives_keep_their_links(spark, tmp_path):
     body = "<html><body><p>One</p><script>x()</script><p>Two &amp; three</p></body></html>"
     block = f"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\nX-Own: kept\r\n\r\n{body}"
