@@ -143,13 +143,18 @@ def mix(values: np.ndarray) -> np.ndarray:
     return x
 
 
+def word_bounds(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of a text's bytes start and end; ASCII white space separates."""
+    edges = np.flatnonzero(np.diff(np.concatenate(([True], _SPACE[raw], [True]))))
+    return edges[::2], edges[1::2]
+
+
 def word_hashes(text: str) -> np.ndarray:
     """One 64-bit hash per word, in order; A-Z count as a-z, ASCII white space separates."""
     raw = np.frombuffer(text.encode("utf-8", "surrogatepass"), dtype=np.uint8)
     if not len(raw):
         return np.empty(0, dtype=np.uint64)
-    edges = np.flatnonzero(np.diff(np.concatenate(([True], _SPACE[raw], [True]))))
-    starts, ends = edges[::2], edges[1::2]
+    starts, ends = word_bounds(raw)
     rolled = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_BYTE_AS_LOWER[raw] * _power(_BASE, len(raw))[:len(raw)], dtype=np.uint64)))
     return mix((rolled[ends] - rolled[starts]) * _power(_INVERSE, len(raw))[starts])
 
