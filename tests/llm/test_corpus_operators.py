@@ -131,6 +131,20 @@ def test_only_runs_of_one_earlier_document_go(spark):
         known |= set(runs)
 
 
+def test_passages_go_whoever_has_a_part_of_them_first(spark):
+    """The first document has ten words of each passage, the second all of it, and the third has to lose it."""
+    words = lambda seed, n: prose(seed, n).replace(".", "").split()
+    passages = [words(20_000 + k, 30 + k % 12) for k in range(120)]
+    rows = [(3 * k + place, [*words(30_000 + 3 * k + place, 15), f"from{place}", *(passage[k % 20:k % 20 + 10] if place == 0 else passage), f"to{place}", *words(40_000 + 3 * k + place, 15)])
+            for k, passage in enumerate(passages) for place in range(3)]
+    df = spark.createDataFrame([(k, " ".join(text)) for k, text in rows], "doc_id long, text string")
+    got = {r.doc_id: r for r in repeated_blocks.remove_repeated_blocks(df).collect()}
+    for k, text in rows:
+        third = k % 3 == 2
+        assert got[k].text.split() == (text[:16] + text[-16:] if third else text), k
+        assert got[k].repeats == ([k - 1] if third else [])
+
+
 def test_common_blocks_share_an_anchor():
     for seed in range(200):
         block = prose(seed, 30)
