@@ -7,7 +7,8 @@ Documents lie in ascending order of their ids, one file for each sorted range. T
 a Parquet table that says where each record is, so readers can take records in any order.
 
 Texts are encoded by the ``tokenizers`` library. Byte-level vocabularies cut texts at white
-space before any merge, so each run between cuts is encoded once and remembered.
+space and after words before any merge, so each run between cuts is encoded once and
+remembered. Runs are found and numbered as Arrow arrays, not one by one in Python.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -28,14 +30,15 @@ from pyspark.sql import functions as F
 from ledgerloom.session import read_table, run_dir, ship_package
 
 END_ID = 0
-# White space of the vocabulary's split pattern.
-_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_RUNS = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
-# Runs that a worker remembers; characters encoded and bytes read at once.
-_SIGNS = ".,;:!?"
-REMEMBERED_RUNS = 600_000
-WORDS_AT_ONCE = 5_000
-CHARACTERS_AT_ONCE = 2_000_000
+# White space of the vocabulary's split pattern that takes several bytes, as numbers.
+_WIDE_SPACES = [int.from_bytes(char.encode("utf-8"), "big") for char in "\x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000" + "".join(map(chr, range(0x2000, 0x200B)))]
+# Runs that are one piece for every Unicode version; others are left to the library to cut.
+_WORD = "^ ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u027f\u0400-\u047f]+$"
+# Size of the runs that a worker remembers with their ids; words and characters encoded, and bytes read at once.
+REMEMBERED_BYTES = 1 << 26
+WORDS_AT_ONCE = 20_000
+WORDS_IN_LINE = 100
+CHARACTERS_AT_ONCE = 4_000_000
 BYTES_AT_ONCE = 1 << 24
 
 _POLYNOMIAL = 0x82F63B78  # CRC-32C, reflected
@@ -137,60 +140,99 @@ def unframe(data: bytes) -> list[bytes]:
     return records
 
 
+def run_starts(data: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """Where runs begin in the UTF-8 bytes of several texts; ``texts`` holds where each text that isn't empty begins.
+
+    The vocabulary's split pattern cuts at each of these places too, and cuts a run alone as it
+    does within its text. Beside white space of several bytes, some cuts are left out.
+    """
+    first = np.zeros(len(data), dtype=bool)
+    first[texts] = True
+    space = (data == 32) | (data - 9 < 5)
+    # Surely not white space, and of the same text as the byte before.
+    near = ~(space | first | (data == 0xC2) | (data - 0xE1 < 3))
+    letter = (data | 32) - 97 < 26
+    # Latin and Cyrillic letters of two bytes; U+00D7 and U+00F7 are signs.
+    letter[1:] |= ((data - 0xC3 < 7) | (data - 0xD0 < 2))[:-1] & ~((data[:-1] == 0xC3) & (data[1:] | 32 == 0xB7))
+    begins = first.copy()
+    begins[1:] |= space[1:] & ~space[:-1]
+    unsure = np.flatnonzero(space[1:] & (data[:-1] >= 0x80)) + 1
+    two = data[unsure - 2].astype(np.int32) << 8 | data[unsure - 1]
+    wide = unsure[np.isin(two, _WIDE_SPACES) | np.isin(data[unsure - 3].astype(np.int32) << 16 | two, _WIDE_SPACES)]
+    begins[wide] = first[wide]
+    # The last of several white spaces stands apart from the others, and only a blank joins what follows.
+    begins[1:-1] |= space[1:-1] & space[:-2] & near[2:]
+    begins[1:] |= near[1:] & (space & (data != 32) & begins)[:-1]
+    begins[1:] |= letter[:-1] & ~letter[1:] & (data[1:] < 0x80)
+    return np.flatnonzero(begins)
+
+
+def _strings(kind: pa.DataType, data, starts: np.ndarray) -> pa.Array:
+    """The parts of ``data`` between each of ``starts`` and the next."""
+    return pa.Array.from_buffers(kind, len(starts) - 1, [None, pa.py_buffer(starts.astype(np.int64)), pa.py_buffer(data)])
+
+
 class TextEncoder:
     """Encodes texts with a byte-level vocabulary of the ``tokenizers`` library; special tokens are ordinary text."""
 
     def __init__(self, vocabulary: str):
-        from tokenizers import Tokenizer, pre_tokenizers
+        from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.tokenizer, self.words = Tokenizer.from_str(vocabulary), Tokenizer.from_str(vocabulary)
         self.tokenizer.encode_special_tokens = self.words.encode_special_tokens = True
-        # Words are one piece each, so they are cut at line breaks only, and come as the letters that stand for their bytes.
+        # Words are one piece each, so they aren't cut, and come as the letters that stand for their bytes.
+        self.words.pre_tokenizer = None
         shown = [byte for byte in range(256) if 33 <= byte <= 126 or 161 <= byte != 173]
-        hidden = [byte for byte in range(256) if byte not in shown]
-        self.letters = {byte: chr(byte) for byte in shown} | {byte: chr(256 + k) for k, byte in enumerate(hidden)}
-        self.words.pre_tokenizer = pre_tokenizers.Split(self.letters[10], "isolated")
-        self.line_break = self.tokenizer.encode("\n", add_special_tokens=False).ids[0]
+        self.letters = np.arange(256, dtype="<u4")
+        self.letters[[byte for byte in range(256) if byte not in shown]] = np.arange(256, 512 - len(shown))
+        # No text holds this byte, so no merge does either.
+        self.between = self.words.token_to_id(chr(self.letters[0xFF]))
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.known: dict[str, bytes] = {}
+        self.forget()
+
+    def forget(self) -> None:
+        self.runs, self.ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
 
-    def _learn_words(self, words: list[str]) -> None:
-        """Remember the ids of words, encoded many at a time with line breaks between them."""
+    def _word_ids(self, words: list[bytes]) -> pa.Array:
+        """The packed ids of each word, encoded many at a time with a byte between them that joins none."""
+        ids = [np.empty(0, dtype=self.kind)]
         for low in range(0, len(words), WORDS_AT_ONCE):
             part = words[low:low + WORDS_AT_ONCE]
-            lines = "\n".join(part).encode("utf-8", "replace").decode("latin-1").translate(self.letters)
-            ids = np.array(self.words.encode_batch_fast([lines], add_special_tokens=False)[0].ids, dtype=self.kind)
-            breaks, packed = (np.flatnonzero(ids == self.line_break) * self.kind.itemsize).tolist(), ids.tobytes()
-            starts = [0, *(end + self.kind.itemsize for end in breaks)]
-            self.known.update(zip(part, (packed[start:end] for start, end in zip(starts, [*breaks, len(packed)]))))
-
-    def learn(self, runs: set[str]) -> None:
-        """Put the packed ids of ``runs`` into ``known``."""
-        words, signed, others = set(), [], []
-        for run in runs:
-            word = run.rstrip(_SIGNS)  # signs after a word are a piece of their own
-            if not word.lstrip(" ").isalpha():
-                others.append(run)
-            elif word == run:
-                words.add(word)
-            else:
-                signed.append((run, word))
-        signs = {run[len(word):] for run, word in signed} - self.known.keys()
-        others += signs - set(others)
-        for run, made in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
-            self.known[run] = np.array(made.ids, dtype=self.kind).tobytes()
-        self._learn_words(list((words | {word for _, word in signed}) - self.known.keys()))
-        for run, word in signed:
-            self.known[run] = self.known[word] + self.known[run[len(word):]]
+            lines = [b"\xff".join([*part[k:k + WORDS_IN_LINE], b""]) for k in range(0, len(part), WORDS_IN_LINE)]
+            lines = [self.letters[np.frombuffer(line, dtype=np.uint8)].tobytes().decode("utf-32-le") for line in lines]
+            ids += [np.array(made.ids, dtype=self.kind) for made in self.words.encode_batch_fast(lines, add_special_tokens=False)]
+        ids = np.concatenate(ids)
+        ends = np.flatnonzero(ids == self.between) - np.arange(len(words))
+        return _strings(pa.large_binary(), ids[ids != self.between], np.append(0, ends) * self.kind.itemsize)
+
+    def _run_ids(self, runs: pa.Array) -> pa.Array:
+        """The packed ids of each run."""
+        words = pc.match_substring_regex(runs, _WORD).to_numpy(zero_copy_only=False)
+        if self.tokenizer.model.ignore_merges:  # words of the vocabulary are then looked up whole
+            words[:] = False
+        others = self.tokenizer.encode_batch_fast(runs.filter(pa.array(~words)).to_pylist(), add_special_tokens=False)
+        others = pa.array([np.array(made.ids, dtype=self.kind).tobytes() for made in others], pa.large_binary())
+        places = np.where(words, np.cumsum(words), words.sum() + np.cumsum(~words)) - 1
+        words = runs.filter(pa.array(words)).cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
+        return pa.concat_arrays([self._word_ids(words), others]).take(pa.array(places))
 
     def encode_all(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, packed."""
-        cut = [_RUNS.findall(text) for text in texts]
-        if len(self.known) > REMEMBERED_RUNS:
-            self.known.clear()
-        self.learn(set().union(*cut) - self.known.keys())
-        return [b"".join(map(self.known.__getitem__, runs)) for runs in cut]
+        coded = [text.encode("utf-8") for text in texts]
+        data, bounds = b"".join(coded), np.cumsum([0, *map(len, coded)])
+        starts = run_starts(np.frombuffer(data, dtype=np.uint8), bounds[:-1][np.diff(bounds) > 0])
+        if self.runs.nbytes + self.ids.nbytes > REMEMBERED_BYTES:
+            self.forget()
+        known = len(self.runs)
+        # Known runs come first, so they keep their numbers.
+        numbered = pa.concat_arrays([self.runs, _strings(pa.large_string(), data, np.append(starts, len(data)))]).dictionary_encode()
+        self.runs = numbered.dictionary
+        self.ids = pa.concat_arrays([self.ids, self._run_ids(self.runs[known:])])
+        _, ends, packed = self.ids.take(numbered.indices[known:]).buffers()
+        ends = np.frombuffer(ends, dtype=np.int64)[np.searchsorted(starts, bounds)].tolist()
+        packed = memoryview(packed or b"")
+        return [packed[start:end].tobytes() for start, end in zip(ends, ends[1:])]
 
 
 _encoders: dict[str, TextEncoder] = {}  # a worker's, kept from task to task
@@ -219,7 +261,7 @@ def write_token_records(df: DataFrame, vocabulary_path: str, folder: str, doc_id
     Records go by ``doc_id``, those without one first, and rows with the same id by a hash
     of their text. NULL counts as empty, and gives the end id alone. Other columns are left
     out. A task that is repeated writes a new file, and the index names only files of tasks
-    that ended well. The vocabulary has to be byte-level and cut at white space.
+    that ended well. The vocabulary has to be byte-level, with the library's own split pattern.
     """
     spark = df.sparkSession
     ship_package(spark)

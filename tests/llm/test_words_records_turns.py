@@ -10,6 +10,7 @@ import itertools
 import os
 import random
 import re
+import sys
 from collections import Counter
 
 import numpy as np
@@ -75,6 +76,40 @@ def test_damaged_records_are_noticed():
             token_records.unframe(data[:place] + bytes([data[place] ^ 4]) + data[place + 1:])
 
 
+SPACES_AND_SIGNS = " \n\t\r\x0b\x1c\x85\xa0\u1680\u2000\u2003\u2028\u202f\u205f\u3000.,'-_…”“×÷"
+
+
+def test_texts_of_any_white_space_and_signs_get_the_ids_of_the_public_library():
+    tokenizers = pytest.importorskip("tokenizers")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    plain = tokenizers.Tokenizer.from_file(path)
+    plain.encode_special_tokens = True
+    with open(path, encoding="utf-8") as file:
+        encoder = token_records.TextEncoder(file.read())
+    draw = random.Random(9)
+    letters = ["a", "s", "ll", "é", "ÿ", "ɏ", "ж", "҂", "Ω", "漢", "7", "²", "e\u0301", "\x00", "😀"]
+    texts = ["".join(draw.choice(draw.choice((SPACES_AND_SIGNS, letters, "  \n", "a s"))) for _ in range(draw.randint(0, 12))) for _ in range(30_000)]
+    for low in range(0, len(texts), 10_000):  # later texts meet runs that are known
+        part = texts[low:low + 10_000]
+        expected = [np.array(made.ids, encoder.kind).tobytes() for made in plain.encode_batch_fast(part, add_special_tokens=False)]
+        assert encoder.encode_all(part) == expected
+    assert encoder.encode_all([]) == [] and encoder.encode_all(["", ""]) == [b"", b""]
+
+
+def test_words_are_not_handled_one_by_one_in_python():
+    pytest.importorskip("tokenizers")
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        encoder = token_records.TextEncoder(file.read())
+    draw, calls = random.Random(10), []
+    text = " ".join("".join(draw.choices("aeinorst", k=9)) for _ in range(50_000))
+    sys.setprofile(lambda frame, event, what: calls.append(event))
+    try:
+        encoder.encode_all([text])
+    finally:
+        sys.setprofile(None)
+    assert len(calls) < 10_000
+
+
 def test_records_hold_the_ids_of_the_public_library(spark, tmp_path):
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
